@@ -10,3 +10,14 @@ Every operator takes and returns DataFrames and never creates a session.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Ship this package's functions inside pickled UDFs, so executors need
+    # not have it installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
