@@ -66,6 +66,7 @@ def recency_rank(
     out: str = "recency_rank",
     max_heavy_users: int = 10_000,
     heavy_min_rows: int = 2_000_000,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Number every user's rows 1, 2, ... from newest to oldest.
 
@@ -74,6 +75,11 @@ def recency_rank(
     ``max_heavy_users`` users, so their id list is safe to broadcast.  All
     other users are ranked by an ordinary window, whose groups the threshold
     bounds.
+
+    ``labels`` (user_id plus columns, one row per user) is left-joined onto
+    each branch where it is cheapest: after the window, whose output is
+    already partitioned by user, and by broadcast of the heavy users' few
+    labels on the sorted branch.  The rating rows are shuffled once.
     """
     counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
@@ -83,7 +89,12 @@ def recency_rank(
         out, F.row_number().over(_user_window())
     )
     heavy_rows = ratings.join(F.broadcast(heavy), "user_id", "left_semi")
-    return light.unionByName(_rank_by_global_sort(heavy_rows, out))
+    ranked_heavy = _rank_by_global_sort(heavy_rows, out)
+    if labels is not None:
+        light = light.join(labels, "user_id", "left")
+        heavy_labels = labels.join(F.broadcast(heavy), "user_id", "left_semi")
+        ranked_heavy = ranked_heavy.join(F.broadcast(heavy_labels), "user_id", "left")
+    return light.unionByName(ranked_heavy)
 
 
 def newest_rows(ratings: DataFrame, n: int = 3, out: str = "recency_rank") -> DataFrame:
@@ -146,8 +157,12 @@ def hash_positions(users: DataFrame, seed: int | None, buckets_hex: int = 4) ->
         bounds = users.agg(
             F.percentile_approx("user_id", [i / 1024 for i in range(1, 1024)], 10_000)
         ).scalar()
-        bucket = F.size(F.filter(bounds, lambda b: b < F.col("user_id")))
-        keyed = users.withColumn("_key", key).withColumn("_bucket", bucket)
+        keyed = (
+            users.withColumn("_key", key)
+            .withColumn("_bounds", bounds)
+            .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("user_id"))))
+            .drop("_bounds")
+        )
     else:
         keyed = users.withColumn("_key", shuffle_key(seed, F.col("user_id"))).withColumn(
             "_bucket", F.conv(F.substring("_key", 1, buckets_hex), 16, 10).cast("int")
@@ -224,17 +239,14 @@ def leave_last_n_split(ratings: DataFrame, cohorts: DataFrame, n: int = 3) -> Da
     A row is held out (split = its user's cohort) when its user is in the
     validation or test cohort and its rank is at most ``n``; every other row
     is train, so older rows of evaluation users stay in train.  The cohort
-    join is a shuffle join on user_id, which AQE splits when one user is huge.
+    is attached inside the ranking so the rating rows are shuffled once.
     """
-    ranked = recency_rank(ratings)
-    labels = cohorts.select("user_id", "cohort")
+    ranked = recency_rank(ratings, labels=cohorts.select("user_id", "cohort"))
     split = F.when(
         F.col("cohort").isin("validation", "test") & (F.col("recency_rank") <= n),
         F.col("cohort"),
     ).otherwise(F.lit("train"))
-    return ranked.join(labels, "user_id", "left").select(
-        *ratings.columns, "recency_rank", split.alias("split")
-    )
+    return ranked.select(*ratings.columns, "recency_rank", split.alias("split"))
 
 
 def train_rows(ratings: DataFrame, cohorts: DataFrame, n: int = 3) -> DataFrame:
