@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,19 +63,25 @@ def approx_knn_graph(
     n_cells: int | None = None,
     probe_factor: float = 4.0,
     min_probes: int = 2,
+    refine: bool = True,
     max_group_rows: int = 4096,
     seed: int = 42,
 ) -> DataFrame:
     """id, pos, neighbour, distance: near neighbours by probing cells.
 
     Vectors are assigned to the nearest of ``n_cells`` centres (a seeded hash
-    sample, about sqrt(n)).  Each vector searches the cells nearest to it
-    until they hold ``probe_factor * k`` vectors (at least ``min_probes``
-    cells), so only a fraction of all pairs is ever compared.  A crowded
-    cell is split into sub-blocks of at most ``max_group_rows`` members, each
-    searched by every query that probes the cell, so no group grows with one
-    hot cell.  Distances are exact, each neighbour is met in exactly one
-    group, and lists are sorted with ties to the lower id.
+    sample, about sqrt(n)).  First each vector searches the cells nearest to
+    it until they hold ``probe_factor * k`` vectors (at least ``min_probes``
+    cells).  With ``refine``, its k-th distance r found so far then bounds
+    where a closer vector can still be: only cells whose centre lies within
+    r plus the cell's radius are searched as well, so the result has no
+    misses while clustered data still prunes most pairs.  Without it the
+    first pass alone answers, comparing only a fixed share of pairs.
+
+    A crowded cell is split into sub-blocks of at most ``max_group_rows``
+    members, each searched by every query that probes the cell, so no group
+    grows with one hot cell.  Distances are exact, each neighbour is met in
+    exactly one group per pass, and lists are sorted with ties to the lower id.
     """
     spark = vectors.sparkSession
     n = vectors.count()
@@ -83,62 +89,109 @@ def approx_knn_graph(
     if k == 0:
         return spark.createDataFrame([], "id bigint, pos int, neighbour bigint, distance double")
     m = n_cells or max(1, min(4096, int(round(math.sqrt(n)))))
-    centres = np.vstack(
-        [
-            np.asarray(r["features"], dtype=np.float64)
-            for r in vectors.orderBy(draw(seed, "knn_cells", F.col("id")), "id").limit(m).collect()
-        ]
-    )
+    sample = vectors.orderBy(draw(seed, "knn_cells", F.col("id")), "id").limit(m).collect()
+    centres = np.vstack([np.asarray(r["features"], dtype=np.float64) for r in sample])
+    m = len(centres)
     shared = spark.sparkContext.broadcast(centres)
 
+    def _centre_distances(features: pd.Series) -> np.ndarray:
+        c = shared.value
+        x = np.vstack(features.to_numpy()).astype(np.float64)
+        d2 = (x * x).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * (x @ c.T)
+        return np.sqrt(np.maximum(d2, 0.0))
+
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def cells_by_distance(features: pd.Series) -> pd.Series:
-        c = shared.value
         if features.empty:
             return pd.Series([], dtype=object)
-        x = np.vstack(features.to_numpy()).astype(np.float64)
-        d = (x * x).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * (x @ c.T)
+        d = _centre_distances(features)
         return pd.Series(list(np.argsort(d, axis=1, kind="stable").astype(np.int32)))
 
+    @F.pandas_udf(T.DoubleType())
+    def home_distance(features: pd.Series, home: pd.Series) -> pd.Series:
+        if features.empty:
+            return pd.Series([], dtype=np.float64)
+        d = _centre_distances(features)
+        return pd.Series(d[np.arange(len(d)), home.to_numpy()])
+
     placed = vectors.select("id", "features", cells_by_distance("features").alias("_near"))
     placed = placed.withColumn("_home", F.col("_near")[0])
-    sizes = placed.groupBy("_home").agg(F.count(F.lit(1)).alias("_size"))
-    size_rows = sizes.collect()  # at most n_cells rows
+    placed = placed.withColumn("_hdist", home_distance("features", "_home"))
+    cells = placed.groupBy("_home").agg(
+        F.count(F.lit(1)).alias("_size"), F.max("_hdist").alias("_radius")
+    ).collect()  # one row per cell
     size_of = np.zeros(m, dtype=np.int64)
-    for r in size_rows:
+    radius_of = np.zeros(m, dtype=np.float64)
+    for r in cells:
         size_of[r["_home"]] = r["_size"]
+        radius_of[r["_home"]] = r["_radius"]
     subs = np.maximum(1, np.ceil(size_of / max_group_rows)).astype(np.int64)
     target = probe_factor * (k + 1)
-    sizes_b = spark.sparkContext.broadcast(size_of)
+    cell_info = spark.sparkContext.broadcast((size_of, radius_of))
+
+    def _first_cells(near) -> np.ndarray:
+        order = np.asarray(near)
+        reach = np.cumsum(cell_info.value[0][order])
+        count = int(np.searchsorted(reach, target)) + 1
+        return order[: max(min_probes, count)].astype(np.int32)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def first_probes(near: pd.Series) -> pd.Series:
+        return pd.Series([_first_cells(o) for o in near])
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def probes(near: pd.Series) -> pd.Series:
-        s = sizes_b.value
+    def second_probes(features: pd.Series, near: pd.Series, bound: pd.Series) -> pd.Series:
+        if features.empty:
+            return pd.Series([], dtype=object)
+        d = _centre_distances(features)
+        radius = cell_info.value[1]
         out = []
-        for order in near:
-            order = np.asarray(order)
-            reach = np.cumsum(s[order])
-            count = int(np.searchsorted(reach, target)) + 1
-            out.append(order[: max(min_probes, count)].astype(np.int32))
+        for i, (o, r) in enumerate(zip(near, bound)):
+            done = set(_first_cells(o).tolist())
+            reachable = np.nonzero((d[i] - radius <= r * (1 + 1e-9) + 1e-12) & (cell_info.value[0] > 0))[0]
+            out.append(np.array([c for c in reachable if c not in done], dtype=np.int32))
         return pd.Series(out)
 
     sub_counts = spark.createDataFrame(
         [(int(c), int(subs[c])) for c in range(m)], "_cell int, _nsub int"
     )  # one row per cell
-    queries = (
-        placed.select("id", "features", F.explode(probes("_near")).alias("_cell"))
-        .join(F.broadcast(sub_counts), "_cell")
-        .select("id", "features", "_cell", F.explode(F.sequence(F.lit(0), F.col("_nsub") - 1)).alias("_sub"))
-        .withColumn("_role", F.lit(0))
-    )
-    members = (
-        placed.select("id", "features", F.col("_home").alias("_cell"))
-        .join(F.broadcast(sub_counts), "_cell")
-        .withColumn("_sub", F.pmod(F.xxhash64("id"), F.col("_nsub")).cast("int"))
-        .withColumn("_role", F.lit(1))
-        .drop("_nsub")
-    )
-    top = group_topk(queries.unionByName(members), ["_cell", "_sub"], k, "euclidean", True)
-    return top.select(
-        F.col("query_id").alias("id"), "pos", F.col("cand_id").alias("neighbour"), F.col("score").alias("distance")
+
+    def search(queries: DataFrame) -> DataFrame:
+        wanted = queries.select("_cell").distinct()
+        q = queries.join(F.broadcast(sub_counts), "_cell").select(
+            "id", "features", "_cell",
+            F.explode(F.sequence(F.lit(0), F.col("_nsub") - 1)).alias("_sub"),
+            F.lit(0).alias("_role"),
+        )
+        members = (
+            placed.select("id", "features", F.col("_home").alias("_cell"))
+            .join(F.broadcast(wanted), "_cell", "left_semi")
+            .join(F.broadcast(sub_counts), "_cell")
+            .select(
+                "id", "features", "_cell",
+                F.pmod(F.xxhash64("id"), F.col("_nsub")).cast("int").alias("_sub"),
+                F.lit(1).alias("_role"),
+            )
+        )
+        return group_topk(q.unionByName(members), ["_cell", "_sub"], k, "euclidean", True)
+
+    first = search(placed.select("id", "features", F.explode(first_probes("_near")).alias("_cell")))
+    if refine:
+        bounds = first.groupBy("query_id").agg(
+            F.when(F.count(F.lit(1)) >= k, F.max("score"))
+            .otherwise(F.lit(float("inf")))
+            .alias("_bound")
+        )
+        pending = placed.join(bounds.withColumnRenamed("query_id", "id"), "id", "left").select(
+            "id", "features",
+            F.explode(
+                second_probes("features", "_near", F.coalesce("_bound", F.lit(float("inf"))))
+            ).alias("_cell"),
+        )
+        both = first.unionByName(search(pending))
+        w = Window.partitionBy("query_id").orderBy(F.col("score").asc(), F.col("cand_id").asc())
+        first = both.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
+    return first.select(
+        F.col("query_id").alias("id"), F.col("pos").cast("int").alias("pos"),
+        F.col("cand_id").alias("neighbour"), F.col("score").alias("distance"),
     )
