@@ -54,3 +54,26 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Path, length and modification time of an input, for keying derived tables."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    return f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+
+
+def derived_dir(spark: SparkSession, name: str, *parts: object) -> str:
+    """A stable folder under the work folder for a table derived from inputs
+    and parameters (``parts``); the same inputs give the same folder."""
+    import hashlib
+
+    key = hashlib.sha1("\x1f".join(str(p) for p in parts).encode()).hexdigest()[:16]
+    return f"{work_dir(spark).rstrip('/')}/derived/{name}-{key}"
+
+
+def is_complete(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
+    """Whether a Spark write into ``path`` finished (its success marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/{marker}")

@@ -28,6 +28,15 @@ def parse_factor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_vectors(spark, data_dir)
 
 
+def skipped_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kind, source, n_skipped: malformed lines per dump file of both dumps."""
+    factor = dumps.skipped_lines(read_table(spark, data_dir, "factor_lines"), "factor")
+    rec = dumps.skipped_lines(read_table(spark, data_dir, "rec_lines"), "rec")
+    return factor.select(F.lit("factor").alias("kind"), "source", "n_skipped").unionByName(
+        rec.select(F.lit("rec").alias("kind"), "source", "n_skipped")
+    )
+
+
 def parse_rec_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positioned rows (user_id, pos, movie_id) from the recommendation dump."""
     return dumps.parse_rec_lines(read_table(spark, data_dir, "rec_lines"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankkit.config import new_dir
+from rankkit.config import derived_dir, input_signature, is_complete, new_dir
 from rankkit.functions.ratings import clean_ratings
 from rankkit.operators import split as sp
 from rankkit.sources.splits import read_split, write_splits
@@ -43,7 +43,20 @@ def run_split(spark: SparkSession, ratings: DataFrame, target: str, size: str) -
 
 
 def written_split(spark: SparkSession, data_dir: str, size: str = "full") -> str:
-    """Write the split of a data folder to a new work folder; returns its path."""
+    """The split of a data folder, written once per input and size.
+
+    Later jobs on the same ratings file read the written table instead of
+    recomputing it; a write that did not finish is redone.
+    """
+    source = f"{data_dir.rstrip('/')}/ratings.parquet"
+    target = derived_dir(spark, f"split_{size}", input_signature(spark, source), size, FRACTIONS, HOLD_OUT, SEED)
+    if not is_complete(spark, target):
+        write_splits(labelled_split(read_ratings(spark, data_dir), size), target, mode="overwrite")
+    return target
+
+
+def fresh_split(spark: SparkSession, data_dir: str, size: str) -> str:
+    """Write the split into a new folder (the split jobs' own output)."""
     return run_split(spark, read_ratings(spark, data_dir), new_dir(spark, f"split_{size}"), size)
 
 
@@ -54,11 +67,11 @@ def _split_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_small_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _split_output(spark, written_split(spark, data_dir, "small"))
+    return _split_output(spark, fresh_split(spark, data_dir, "small"))
 
 
 def split_full_gated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _split_output(spark, written_split(spark, data_dir, "full"))
+    return _split_output(spark, fresh_split(spark, data_dir, "full"))
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
