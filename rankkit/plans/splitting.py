@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankkit.config import derived_dir, input_signature, is_complete, new_dir
+from rankkit.config import derived_dir, input_signature, is_complete, new_dir, path_exists
 from rankkit.functions.ratings import clean_ratings
 from rankkit.operators import split as sp
 from rankkit.sources.splits import read_split, write_splits
@@ -21,13 +21,15 @@ FRACTIONS = (0.6, 0.2, 0.2)
 SEED = 42
 
 
-def labelled_split(ratings: DataFrame, size: str) -> DataFrame:
+def labelled_split(ratings: DataFrame, size: str, already_clean: bool = False) -> DataFrame:
     """Clean rows labelled train/validation/test.
 
     ``size='small'`` shuffles all users 60/20/20; ``size='full'`` fills
-    validation and test only from users with at least 5 clean rows.
+    validation and test only from users with at least 5 clean rows.  Pass
+    ``already_clean=True`` for a table that is already validated and
+    deduplicated (such as ``clean_table``'s) to skip that step.
     """
-    clean = clean_ratings(ratings)
+    clean = ratings if already_clean else clean_ratings(ratings)
     if size == "small":
         cohorts = sp.shuffled_cohorts(clean, FRACTIONS, SEED)
     elif size == "full":
@@ -38,8 +40,27 @@ def labelled_split(ratings: DataFrame, size: str) -> DataFrame:
 
 
 def run_split(spark: SparkSession, ratings: DataFrame, target: str, size: str) -> str:
-    """Write the labelled split to ``target``, which must not exist yet."""
-    return write_splits(labelled_split(ratings, size), target)
+    """Validate the feed, then write the labelled split to ``target``, which
+    must not exist yet.
+
+    The clean rows are written once to the work folder first, so every step
+    of the split reads a deduplicated file instead of recomputing it.
+    """
+    if path_exists(spark, target):
+        raise FileExistsError(f"{target} exists; splits are never overwritten")
+    clean_path = new_dir(spark, "ratings_clean")
+    clean_ratings(ratings).write.parquet(clean_path)
+    clean = spark.read.parquet(clean_path)
+    return write_splits(labelled_split(clean, size, already_clean=True), target)
+
+
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rating rows of a data folder, written once per input file."""
+    source = f"{data_dir.rstrip('/')}/ratings.parquet"
+    target = derived_dir(spark, "ratings_clean", input_signature(spark, source))
+    if not is_complete(spark, target):
+        clean_ratings(read_ratings(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def written_split(spark: SparkSession, data_dir: str, size: str = "full") -> str:
@@ -51,7 +72,8 @@ def written_split(spark: SparkSession, data_dir: str, size: str = "full") -> str
     source = f"{data_dir.rstrip('/')}/ratings.parquet"
     target = derived_dir(spark, f"split_{size}", input_signature(spark, source), size, FRACTIONS, HOLD_OUT, SEED)
     if not is_complete(spark, target):
-        write_splits(labelled_split(read_ratings(spark, data_dir), size), target, mode="overwrite")
+        clean = clean_table(spark, data_dir)
+        write_splits(labelled_split(clean, size, already_clean=True), target, mode="overwrite")
     return target
 
 
