@@ -69,7 +69,9 @@ def test_exact_knn_with_ties(spark):
 
 def test_exact_knn_over_several_blocks(spark):
     df, rows = clusters(spark, n_per=30, dim=6)
-    got = nb.blocked_topk(df, df, 5, "euclidean", exclude_self=True, block_rows=16).collect()
+    got = nb.blocked_topk(
+        df, df, 5, "euclidean", exclude_self=True, block_rows=16, broadcast_values=0
+    ).collect()
     want = brute(rows, 5)
     mine = {}
     for r in sorted(got, key=lambda r: (r.query_id, r.pos)):
@@ -91,3 +93,16 @@ def test_approx_knn_recall(spark):
     for r in sorted(got, key=lambda r: (r.id, r.pos)):
         by_id.setdefault(r.id, []).append(r.distance)
     assert all(d == sorted(d) for d in by_id.values())
+
+
+@pytest.mark.parametrize("metric", ["dot", "euclidean"])
+def test_broadcast_and_blocked_paths_agree(spark, metric):
+    df, _ = clusters(spark, n_per=40, dim=8)
+    queries = df.where("id % 3 = 0")
+    a = nb.blocked_topk(queries, df, 6, metric, block_rows=32, broadcast_values=0).collect()
+    b = nb.blocked_topk(queries, df, 6, metric).collect()
+    key = lambda r: (r.query_id, r.pos)
+    assert [(r.query_id, r.pos, r.cand_id) for r in sorted(a, key=key)] == [
+        (r.query_id, r.pos, r.cand_id) for r in sorted(b, key=key)
+    ]
+    assert np.allclose([r.score for r in sorted(a, key=key)], [r.score for r in sorted(b, key=key)])
