@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankkit.operators import embedding as emb
+from rankkit.operators import layout
 from rankkit.operators import neighbours as nb
 from rankkit.plans.dumps import factor_vectors
 
@@ -33,3 +34,22 @@ def approx_knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 leading centred principal components of the dumped movie vectors."""
     return emb.pca_project(_side(spark, data_dir, "item"), 50)
+
+
+def _item_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    comps = emb.pca_project(_side(spark, data_dir, "item"), 50)
+    return comps.select("id", F.col("components").alias("features"))
+
+
+def umap_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UMAP-style 2-D map of the movie components (200 neighbours, min_dist 1)."""
+    comps = _item_components(spark, data_dir).checkpoint(eager=True)
+    graph = nb.knn_graph(comps, 200)
+    return layout.umap_layout(comps, graph, min_dist=1.0, n_epochs=30)
+
+
+def tsne_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """t-SNE-style 2-D map of the movie components (perplexity 40)."""
+    comps = _item_components(spark, data_dir).checkpoint(eager=True)
+    graph = nb.knn_graph(comps, 120)
+    return layout.tsne_layout(comps, graph, perplexity=40.0, n_epochs=30)

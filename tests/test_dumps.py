@@ -67,3 +67,15 @@ def test_merged_csv_drops_recurring_headers(spark, tmp_path):
     rows = sorted(tuple(r) for r in read_merged_csv(spark, str(path)).collect())
     assert rows == [(1, 10, 4.5, 100, 1), (2, 20, 3.0, 200, 2), (2, 21, 3.0, 199, 3)]
     assert read_merged_csv(spark, str(path)).where(F.col("user_id").isNull()).count() == 0
+
+
+def test_csv_feed_reader(spark, tmp_path):
+    from rankkit.sources.tables import read_csv_table
+
+    # made-up rows in the service's CSV layout, with a quoted comma and quote
+    (tmp_path / "r.csv").write_text("userId,movieId,rating,timestamp\n148,44191,4.0,1482550089\n2,3,,5\n")
+    (tmp_path / "m.csv").write_text('movieId,title,genres\n1,"Harbor, The ""Big"" (1999)",Drama|Crime\n')
+    ratings = read_csv_table(spark, str(tmp_path / "r.csv"), "ratings").collect()
+    assert [tuple(r) for r in ratings] == [(148, 44191, 4.0, 1482550089), (2, 3, None, 5)]
+    movies = read_csv_table(spark, str(tmp_path / "m.csv"), "movies").collect()
+    assert movies[0].title == 'Harbor, The "Big" (1999)'
