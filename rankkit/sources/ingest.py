@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rankkit.functions.ratings import clean_ratings, rejection_reason
+from rankkit.config import path_exists
+from rankkit.functions.ratings import rejection_reason
 
 
 def rating_quarantine(ratings: DataFrame) -> DataFrame:
@@ -28,13 +30,45 @@ def rating_quarantine(ratings: DataFrame) -> DataFrame:
 class IngestResult:
     clean_path: str
     quarantine_path: str
+    schema: T.StructType | None = None
 
 
-def ingest_ratings(ratings: DataFrame, clean_path: str, quarantine_path: str) -> IngestResult:
-    """Write distinct clean rows and the quarantine; reruns replace both."""
-    clean_ratings(ratings).write.mode("overwrite").parquet(clean_path)
-    rating_quarantine(ratings).write.mode("overwrite").parquet(quarantine_path)
-    return IngestResult(clean_path, quarantine_path)
+def _write_by_status(tagged: DataFrame, target: str) -> IngestResult:
+    """One write of rows tagged with ``reason`` (null when clean), partitioned
+    into ``status=clean`` and ``status=quarantine``; a rerun replaces both."""
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    base = target.rstrip("/")
+    return IngestResult(f"{base}/status=clean", f"{base}/status=quarantine", tagged.schema)
+
+
+def _read_part(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """A status folder, or an empty table when that status had no rows."""
+    if path_exists(spark, path) or schema is None:
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def read_clean(spark: SparkSession, result: IngestResult) -> DataFrame:
+    """The clean table of an ingest (without the quarantine's reason column)."""
+    return _read_part(spark, result.clean_path, result.schema).drop("reason")
+
+
+def read_quarantine(spark: SparkSession, result: IngestResult) -> DataFrame:
+    return _read_part(spark, result.quarantine_path, result.schema)
+
+
+def ingest_ratings(ratings: DataFrame, target: str) -> IngestResult:
+    """Write distinct clean rows and the quarantine in one pass.
+
+    The input is deduplicated once, each distinct row gets its rejection
+    reason (null when clean), and a single write partitioned by status lays
+    down both tables, so the feed is read and shuffled once.
+    """
+    tagged = ratings.distinct().withColumn(
+        "reason", rejection_reason(F.col("rating"), F.col("ts"))
+    )
+    return _write_by_status(tagged, target)
 
 
 def catalogue(movies: DataFrame) -> DataFrame:
@@ -104,8 +138,6 @@ def clean_tags(tags: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def ingest_tags(tags: DataFrame, movies: DataFrame, clean_path: str, quarantine_path: str) -> IngestResult:
-    split = tag_quarantine_split(tags, movies)
-    split.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    split.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    return IngestResult(clean_path, quarantine_path)
+def ingest_tags(tags: DataFrame, movies: DataFrame, target: str) -> IngestResult:
+    """Write usable tags and the quarantine in one pass, partitioned by status."""
+    return _write_by_status(tag_quarantine_split(tags, movies), target)

@@ -13,10 +13,10 @@ from rankkit.sources import ingest as ing
 def test_clean_and_quarantine_partition_distinct_rows(spark, odd_dir):
     ratings = spark.read.schema(RATINGS).parquet(f"{odd_dir}/ratings.parquet")
     target = new_dir(spark, "ingest_test")
-    res = ing.ingest_ratings(ratings, f"{target}/c", f"{target}/q")
-    ing.ingest_ratings(ratings, f"{target}/c", f"{target}/q")
-    clean = spark.read.parquet(res.clean_path)
-    quarantine = spark.read.parquet(res.quarantine_path).drop("reason")
+    res = ing.ingest_ratings(ratings, target)
+    ing.ingest_ratings(ratings, target)
+    clean = ing.read_clean(spark, res)
+    quarantine = ing.read_quarantine(spark, res).drop("reason")
     assert clean.count() + quarantine.count() == ratings.distinct().count()
     assert clean.unionByName(quarantine).exceptAll(ratings.distinct()).count() == 0
 
