@@ -1,14 +1,17 @@
-"""Command-line entry points for the batch jobs, for ``spark-submit``.
+"""Command-line entry points for the batch jobs.
 
-    spark-submit -m rankkit.cli split    --size full --data DIR --out PATH
-    spark-submit -m rankkit.cli baseline --size full --data DIR
-    spark-submit -m rankkit.cli tune     --size small --data DIR --out PATH
-    spark-submit -m rankkit.cli train    --data DIR --out PATH
-    spark-submit -m rankkit.cli export   --data DIR --out PATH
+    python -m rankkit.cli split    --size full --data DIR --out PATH
+    python -m rankkit.cli baseline --size full --data DIR
+    python -m rankkit.cli tune     --size small --data DIR --out PATH
+    python -m rankkit.cli train    --data DIR --out PATH
+    python -m rankkit.cli export   --data DIR --out PATH
 
 ``--size`` is ``small`` (shuffled 60/20/20 users, smaller ALS grid) or
 ``full`` (evaluation users gated on activity, larger grid).  ``DIR`` holds
-``ratings.parquet``; reports print as tables, outputs go to ``PATH``.
+``ratings.parquet``; reports print as tables, outputs go to ``PATH``.  The
+session takes its settings (master, memory, ``spark.checkpoint.dir``) from
+the usual Spark configuration, such as ``spark-defaults.conf`` or
+``PYSPARK_SUBMIT_ARGS``.
 """
 
 from __future__ import annotations
