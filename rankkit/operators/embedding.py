@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from rankkit.functions.hashing import draw
 from rankkit.operators.neighbours import group_topk
-from rankkit.schemas import TOPK
 
 
 def pca_project(vectors: DataFrame, k: int = 50, zero_tol: float = 1e-12) -> DataFrame:
