@@ -29,6 +29,7 @@ from rankkit.llm.words import Words, chunks, mix, ngram_hashes, split_words
 LOG_COUNTERS = 22
 COUNTER_BLOCK = 1 << 16
 LOG_SHARED_BITS = 27
+LOG_SIGNATURE_BITS = 24
 FRAGMENTS = 8
 
 
@@ -139,10 +140,10 @@ def _heads(docs: DataFrame, text_col: str, n: int, percent: int, levels) -> Data
     return docs.select(text_col).mapInArrow(run, "gram long")
 
 
-def _candidates(docs: DataFrame, text_col: str, n: int, percent: int, levels, shared) -> DataFrame:
-    """Sets with a shared n-gram in their heads: those n-grams with their places,
-    and the whole set cut into fragments of the global order."""
-    cuts = np.quantile(levels.value[levels.value > 0] if levels.value.any() else [0], np.arange(1, FRAGMENTS) / FRAGMENTS)
+def _posts(docs: DataFrame, text_col: str, n: int, percent: int, levels, shared) -> DataFrame:
+    """Shared n-grams in the heads of distinct sets, with their places there.
+
+    ``typical`` is higher the more common a set's n-grams are."""
 
     def run(batches):
         seen: set[int] = set()
@@ -153,32 +154,45 @@ def _candidates(docs: DataFrame, text_col: str, n: int, percent: int, levels, sh
                     continue
                 seen.add(sig)
                 ordered, level, head = _ordered(grams, levels.value, percent)
-                places = np.flatnonzero(in_bitmap(shared.value, ordered[:head]))
-                if len(places):
-                    rows.append(
-                        {
-                            "sig": sig,
-                            "n": len(grams),
-                            "typical": float(level.mean()),
-                            "heads": [{"gram": int(g), "place": int(p)} for g, p in zip(ordered[places].view(np.int64), places)],
-                            "fragments": [f.view(np.int64) for f in np.split(ordered, np.searchsorted(level, cuts))],
-                        }
-                    )
+                at = np.flatnonzero(in_bitmap(shared.value, ordered[:head]))
+                rows.append((sig, len(grams), float(level.mean()), at, ordered[at].view(np.int64)))
+            count = [len(r[3]) for r in rows]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(pa.array(np.repeat(np.array([r[i] for r in rows], dtype=t), count)) for i, t in enumerate((np.int64, np.int64, np.float64))),
+                    pa.array(np.concatenate([np.zeros(0, np.int64), *(r[3] for r in rows)]), pa.int64()),
+                    pa.array(np.concatenate([np.zeros(0, np.int64), *(r[4] for r in rows)])),
+                ],
+                names=["sig", "n", "typical", "place", "gram"],
+            )
+
+    rows = docs.select(text_col).mapInArrow(run, "sig long, n long, typical double, place long, gram long")
+    return rows.dropDuplicates(["sig", "gram"])
+
+
+def _fragments(docs: DataFrame, text_col: str, n: int, percent: int, levels, pairs: DataFrame) -> DataFrame:
+    """The sets that occur in pairs (a, b), cut into fragments of the global order."""
+    cuts = np.quantile(levels.value[levels.value > 0] if levels.value.any() else [0], np.arange(1, FRAGMENTS) / FRAGMENTS)
+    signatures = pairs.select(F.explode(F.array("a", "b")).alias("sig"))
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(signatures, F.col("sig"), LOG_SIGNATURE_BITS))
+
+    def run(batches):
+        seen: set[int] = set()
+        for batch in chunks(batches, text_col):
+            rows = []
+            for grams in _ngram_sets(split_words(batch.column(text_col)), n):
+                if not len(grams) or (sig := _signature(grams)) in seen:
+                    continue
+                seen.add(sig)
+                if in_bitmap(wanted.value, np.array([sig]).view(np.uint64))[0]:
+                    ordered, level, _ = _ordered(grams, levels.value, percent)
+                    parts = np.split(ordered.view(np.int64), np.searchsorted(level, cuts))
+                    rows += [{"sig": sig, "n": len(grams), "fragment": i, "grams": part} for i, part in enumerate(parts) if len(part)]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    schema = pa.schema(
-        [
-            ("sig", pa.int64()),
-            ("n", pa.int64()),
-            ("typical", pa.float64()),
-            ("heads", pa.list_(pa.struct([("gram", pa.int64()), ("place", pa.int32())]))),
-            ("fragments", pa.list_(pa.list_(pa.int64()))),
-        ]
-    )
-    return docs.select(text_col).mapInArrow(
-        run,
-        "sig long, n long, typical double, heads array<struct<gram: long, place: int>>, fragments array<array<long>>",
-    )
+    schema = pa.schema([("sig", pa.int64()), ("n", pa.int64()), ("fragment", pa.int32()), ("grams", pa.list_(pa.int64()))])
+    rows = docs.select(text_col).mapInArrow(run, "sig long, n long, fragment int, grams array<long>")
+    return written(rows.dropDuplicates(["sig", "fragment"]), "ngram-fragments")
 
 
 def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percent: int) -> Column:
@@ -218,13 +232,11 @@ def ngram_components(
     levels = spark.sparkContext.broadcast(_rarity(profile))
     repeated = _heads(docs, text_col, n, percent, levels).groupBy("gram").count().where("count > 1")
     shared = spark.sparkContext.broadcast(bitmap(repeated, F.col("gram"), LOG_SHARED_BITS))
-    sets = written(
-        _candidates(docs, text_col, n, percent, levels, shared).dropDuplicates(["sig"]), "ngram-candidates"
-    )
-    posts = sets.select("sig", "n", "typical", F.explode("heads").alias("h")).select(
-        "sig", "n", "typical", "h.gram", "h.place"
-    )
-    fragments = sets.select("sig", "n", F.posexplode("fragments").alias("fragment", "grams")).where(F.size("grams") > 0)
+    posts = written(_posts(docs, text_col, n, percent, levels, shared), "ngram-heads")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs, "ngram-pairs")
+        return written(_links(pairs, _fragments(docs, text_col, n, percent, levels, pairs), percent), "ngram-links")
 
     hubs = posts.groupBy("gram").agg(F.max(F.struct("typical", "sig", "n", "place")).alias("hub"), F.count("*").alias("texts"))
     near_hub = (
@@ -233,7 +245,7 @@ def ngram_components(
         .select(F.least("sig", "hub.sig").alias("a"), F.greatest("sig", "hub.sig").alias("b"))
         .distinct()
     )
-    links = written(_links(near_hub, fragments, percent), "ngram-links")
+    links = similar(near_hub)
     roots = connected_components(links)
 
     posts = written(
@@ -258,7 +270,7 @@ def ngram_components(
         .select(F.least("sig", "sig_b").alias("a"), F.greatest("sig", "sig_b").alias("b"))
         .distinct()
     )
-    roots = connected_components(links.unionByName(_links(across, fragments, percent)))
+    roots = connected_components(links.unionByName(similar(across)))
 
     texts = profile.where("block is null")
     least = texts.where("n > 0").groupBy("sig").agg(F.min(id_col).alias("least"))
