@@ -14,6 +14,7 @@ of the shared n-gram in both orders rules out nearly all of those.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -116,15 +117,35 @@ def _least_overlap(n, percent: int):
     return -(-percent * n // 100)
 
 
-def _ordered(grams: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """A set in global order, the rarity of its n-grams, and the length of its head."""
+def _ordered(grams: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A set in global order, and the rarity of its n-grams."""
     level = levels[_counter(grams)]
     order = np.lexsort((grams, level))
-    return grams[order], level[order], len(grams) - _least_overlap(len(grams), percent) + 1
+    return grams[order], level[order]
+
+
+def _head_keys(ordered: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that similar sets share, and the places of their n-grams.
+
+    A key is an n-gram with a class of set sizes.  Similar sets are of one class
+    or of neighbouring ones, so each set also uses the class above its own, with
+    the shorter head that partners of that size leave."""
+    n, ratio = len(ordered), 100 / percent
+    own = int(math.log(n) / math.log(ratio) + 1e-9) if percent < 100 else n
+    larger = max(n, int(ratio ** (own + 1) * (1 - 1e-9))) if percent < 100 else 2 * n
+    keys, places = [], []
+    for size_class, overlap in (
+        (own, _least_overlap(n, percent)),
+        (own + 1, -(-percent * (n + larger) // (100 + percent))),
+    ):
+        head = max(n - overlap + 1, 0)
+        keys.append(mix(ordered[:head] + np.uint64(size_class) * np.uint64(0x9E3779B97F4A7C15)))
+        places.append(np.arange(head))
+    return np.concatenate(keys), np.concatenate(places)
 
 
 def _heads(docs: DataFrame, text_col: str, n: int, percent: int, levels) -> DataFrame:
-    """The n-grams in the heads of all distinct sets."""
+    """The keys of the heads of all distinct sets."""
 
     def run(batches):
         seen: set[int] = set()
@@ -133,8 +154,7 @@ def _heads(docs: DataFrame, text_col: str, n: int, percent: int, levels) -> Data
             for grams in _ngram_sets(split_words(batch.column(text_col)), n):
                 if len(grams) and (sig := _signature(grams)) not in seen:
                     seen.add(sig)
-                    ordered, _, head = _ordered(grams, levels.value, percent)
-                    out.append(ordered[:head])
+                    out.append(_head_keys(_ordered(grams, levels.value)[0], percent)[0])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64))], names=["gram"])
 
     return docs.select(text_col).mapInArrow(run, "gram long")
@@ -153,9 +173,10 @@ def _posts(docs: DataFrame, text_col: str, n: int, percent: int, levels, shared)
                 if not len(grams) or (sig := _signature(grams)) in seen:
                     continue
                 seen.add(sig)
-                ordered, level, head = _ordered(grams, levels.value, percent)
-                at = np.flatnonzero(in_bitmap(shared.value, ordered[:head]))
-                rows.append((sig, len(grams), float(level.mean()), at, ordered[at].view(np.int64)))
+                ordered, level = _ordered(grams, levels.value)
+                keys, places = _head_keys(ordered, percent)
+                found = in_bitmap(shared.value, keys)
+                rows.append((sig, len(grams), float(level.mean()), places[found], keys[found].view(np.int64)))
             count = [len(r[3]) for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -166,11 +187,10 @@ def _posts(docs: DataFrame, text_col: str, n: int, percent: int, levels, shared)
                 names=["sig", "n", "typical", "place", "gram"],
             )
 
-    rows = docs.select(text_col).mapInArrow(run, "sig long, n long, typical double, place long, gram long")
-    return rows.dropDuplicates(["sig", "gram"])
+    return docs.select(text_col).mapInArrow(run, "sig long, n long, typical double, place long, gram long")
 
 
-def _fragments(docs: DataFrame, text_col: str, n: int, percent: int, levels, pairs: DataFrame) -> DataFrame:
+def _fragments(docs: DataFrame, text_col: str, n: int, levels, pairs: DataFrame) -> DataFrame:
     """The sets that occur in pairs (a, b), cut into fragments of the global order."""
     cuts = np.quantile(levels.value[levels.value > 0] if levels.value.any() else [0], np.arange(1, FRAGMENTS) / FRAGMENTS)
     signatures = pairs.select(F.explode(F.array("a", "b")).alias("sig"))
@@ -185,7 +205,7 @@ def _fragments(docs: DataFrame, text_col: str, n: int, percent: int, levels, pai
                     continue
                 seen.add(sig)
                 if in_bitmap(wanted.value, np.array([sig]).view(np.uint64))[0]:
-                    ordered, level, _ = _ordered(grams, levels.value, percent)
+                    ordered, level = _ordered(grams, levels.value)
                     parts = np.split(ordered.view(np.int64), np.searchsorted(level, cuts))
                     rows += [{"sig": sig, "n": len(grams), "fragment": i, "grams": part} for i, part in enumerate(parts) if len(part)]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -236,11 +256,11 @@ def ngram_components(
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = written(pairs, "ngram-pairs")
-        return written(_links(pairs, _fragments(docs, text_col, n, percent, levels, pairs), percent), "ngram-links")
+        return written(_links(pairs, _fragments(docs, text_col, n, levels, pairs), percent), "ngram-links")
 
-    hubs = posts.groupBy("gram").agg(F.max(F.struct("typical", "sig", "n", "place")).alias("hub"), F.count("*").alias("texts"))
+    hubs = posts.groupBy("gram").agg(F.max(F.struct("typical", "sig", "n", "place")).alias("hub"), F.min("sig").alias("low"), F.max("sig").alias("high"))
     near_hub = (
-        posts.join(hubs.where("texts > 1"), "gram")
+        posts.join(hubs.where("low < high").select("gram", "hub"), "gram")
         .where((F.col("sig") != F.col("hub.sig")) & _may_link(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place"), percent))
         .select(F.least("sig", "hub.sig").alias("a"), F.greatest("sig", "hub.sig").alias("b"))
         .distinct()
