@@ -64,16 +64,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_labels(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
-    """Texts and quality labels outside the held-out quarter."""
-    labels = table(spark, data_dir, "labels").select("doc_id", "quality").where("quality is not null")
-    return docs.select("doc_id", "text").where(~held_out(F.col("doc_id"), 4)).join(labels, "doc_id").select("text", "quality")
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality labels outside the held-out quarter."""
+    return table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id"), 4))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from labels outside the held-out quarter."""
     docs = table(spark, data_dir, "documents")
-    scores = line_quality.score_quality(docs, quality_labels(spark, data_dir, docs))
+    scores = line_quality.score_quality(docs, quality_labels(spark, data_dir))
     return scores.select(
         "doc_id",
         held_out(F.col("doc_id"), 4).alias("held_out"),

@@ -174,12 +174,19 @@ def score_lines(model: LineModel, column: pa.Array) -> np.ndarray:
 
 
 def learn_quality(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "quality", texts: int = 4000, max_bytes: int = 100_000
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    texts: int = 4000,
+    max_bytes: int = 100_000,
 ) -> LineModel:
     """Fit the field on a sample of at most ``texts`` labelled texts.
 
-    Up to half of it is of each label, chosen by hash among texts of at most
-    ``max_bytes``.  Only their lines' features reach the driver."""
+    Up to half of it is of each label, chosen by hash of the id; texts of more
+    than ``max_bytes`` are left out of it.  Only the sampled ids are sent to the
+    tasks that read texts, and only features of lines reach the driver."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -187,14 +194,12 @@ def learn_quality(
             flat = [features[a:b].astype(np.float32).tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(flat, pa.binary())], names=["label", "features"])
 
-    rows = labelled.select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text")).where(
-        f"label in (0, 1) and octet_length(text) between 1 and {int(max_bytes)}"
-    )
-    sample = [
-        rows.where(F.col("label") == label).withColumn("draw", F.xxhash64("text")).orderBy("draw", "text").limit(texts // 2).drop("draw")
-        for label in (0, 1)
-    ]
-    found = sample[0].unionByName(sample[1]).mapInArrow(run, "label int, features binary").collect()
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
+    chosen = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(texts // 2) for label in (0, 1)]
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
+        f"octet_length(text) between 1 and {int(max_bytes)}"
+    ).join(F.broadcast(chosen[0].unionByName(chosen[1])), "id")
+    found = sample.select("label", "text").mapInArrow(run, "label int, features binary").collect()
     found = sorted((r["label"], bytes(r["features"])) for r in found)
     features = [np.frombuffer(f, dtype=np.float32).reshape(-1, FEATURES) for _, f in found]
     first = np.concatenate([[0], np.cumsum([len(f) for f in features])]).astype(np.int64)
@@ -215,12 +220,13 @@ def quality_of(text: Column, model: LineModel) -> Column:
     return quality(text)
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> DataFrame:
     """Quality of each text from 0 to 1; higher means good is likelier.
 
-    ``labelled`` has texts and labels 1 (good) and 0 (bad); nothing else of it is
-    used.  Returns a row for each row of ``docs``: the id and ``score``.  Null and
+    ``labels`` has ids of ``docs`` with labels 1 (good) and 0 (bad).  Returns a row for each row of ``docs``: the id and ``score``.  Null and
     empty texts are scored as one empty line.  With labels of one kind all scores
     are near that label, with none they are one half."""
-    model = learn_quality(labelled, text_col, label_col)
+    model = learn_quality(docs, labels, id_col, text_col, label_col)
     return docs.select(id_col, quality_of(F.col(text_col), model).alias("score"))

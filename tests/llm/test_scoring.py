@@ -149,13 +149,14 @@ def test_held_out_accuracy(spark, small_dir):
 def test_odd_texts_are_judged(spark):
     rows = documents(8, 3)
     docs = frame(spark, rows)
-    labelled = spark.createDataFrame([("en", "the cat", 1), ("de", "die katze", 1), (None, "x", 0)], "lang string, text string, quality int")
+    labelled = spark.createDataFrame([("en", "the cat"), ("de", "die katze"), (None, "x")], "lang string, text string")
     found = {r["doc_id"]: r for r in identify_language(docs, labelled).collect()}
     assert len(found) == len(rows)
     for i, text, *_ in rows:
         assert (found[i]["lang_pred"] == "und") == (not any(c.isalpha() for c in text or "")) and 0 <= found[i]["score"] <= 1
     assert {r["lang_pred"] for r in identify_language(docs, labelled.where("false")).collect()} == {"und"}
-    for labels in (labelled, labelled.where("quality = 1"), labelled.where("false")):
+    marks = spark.createDataFrame([(r[0], r[0] % 2) for r in rows] + [(0, None), (None, 1)], "doc_id long, quality int")
+    for labels in (marks, marks.where("quality = 1"), marks.where("false")):
         scores = [r["score"] for r in score_quality(docs, labels).collect()]
         assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
 
