@@ -26,7 +26,7 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the line model, learned from the labels, finds good."""
-    model = line_quality.learn_quality(jobs.quality_labels(spark, data_dir, docs))
+    model = line_quality.learn_quality(docs, jobs.quality_labels(spark, data_dir))
     return docs.where(line_quality.quality_of(F.col("text"), model) >= jobs.QUALITY_THRESHOLD)
 
 
