@@ -202,7 +202,7 @@ def score_texts(
             count = np.where(frequent, exact[found], 0) if len(grams) else np.zeros(len(distinct))
             rough = middle(levels_in(table, distinct))
             single = (rough + 1) / (n + v + 1)
-            at_before = np.empty_like(at)
+            at_before = np.zeros_like(at)
             at_before[1:] = at[:-1]
             context = np.where(before == START, starts, rough[at_before])
             level = levels_in(table, joined(before, tokens))
