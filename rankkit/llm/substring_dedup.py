@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from rankkit.llm.storage import bitmap, in_bitmap, written
-from rankkit.llm.words import Words, chunks, ngram_hashes, split_words, starts_inside, utf8_bytes
+from rankkit.llm.words import Words, chunks, mix, ngram_hashes, split_words, starts_inside, utf8_bytes
 
 #: Least difference covers: period, places.
 COVERS = {7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
@@ -40,6 +40,10 @@ def _anchors(w: Words, words: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashed[at]
 
 
+def _text_key(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(id_col, text_col).alias("text_key")
+
+
 def _anchor_hashes(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text_col):
@@ -54,6 +58,17 @@ def _anchor_hashes(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "anchor long")
 
 
+def _anchor_filters(anchors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two filters of different hashes; few other anchors pass both."""
+
+    @F.arrow_udf("long")
+    def again(hashed: pa.Array) -> pa.Array:
+        return pa.array(mix(hashed.to_numpy(zero_copy_only=False).view(np.uint64)).view(np.int64))
+
+    anchors = written(anchors, "repeat-anchors")
+    return bitmap(anchors, F.col("anchor"), LOG_BITS), bitmap(anchors.select(again("anchor").alias("anchor")), F.col("anchor"), LOG_BITS)
+
+
 def _windows(docs: DataFrame, id_col: str, text_col: str, words: int, shared) -> DataFrame:
     """Texts with shared anchors, and all their windows that hold one."""
 
@@ -63,7 +78,7 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, words: int, shared) ->
         for batch in chunks(batches, text_col):
             w = split_words(batch.column(text_col), lower=False)
             at, hashed = _anchors(w, words)
-            at = at[in_bitmap(shared.value, hashed)]
+            at = at[in_bitmap(shared.value[0], hashed) & in_bitmap(shared.value[1], mix(hashed))]
             near = np.zeros(len(w.hash) + 1, dtype=np.int32)
             np.add.at(near, np.maximum(at - slack, 0), 1)
             np.add.at(near, at + 1, -1)
@@ -85,7 +100,7 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, words: int, shared) ->
             row += batch.num_rows
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col, F.xxhash64(text_col).alias("text_key")).mapInArrow(
+    return docs.select(id_col, text_col, _text_key(id_col, text_col)).mapInArrow(
         run, f"row long, id {kind}, text_key long, start array<int>, window array<long>"
     )
 
@@ -100,22 +115,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     space).  Null and empty texts have no words.  Rows that repeat an id do not
     count as earlier than each other, and a null id is later than none."""
     spark = docs.sparkSession
-    repeated = _anchor_hashes(docs, text_col, words).groupBy("anchor").count().where("count > 1")
-    shared = spark.sparkContext.broadcast(bitmap(repeated, F.col("anchor"), LOG_BITS))
+    repeated = _anchor_hashes(docs, text_col, words).groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = spark.sparkContext.broadcast(_anchor_filters(repeated))
     texts = written(_windows(docs, id_col, text_col, words, shared), "repeat-windows")
     windows = texts.select("row", "id", F.explode(F.arrays_zip("start", "window")).alias("w")).select(
         "row", "id", "w.start", "w.window"
     )
-    first = windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    first = windows.groupBy("window").agg(F.min("id").alias("first_id"))
     later = (
-        windows.join(first.where("first_id < last_id").select("window", "first_id"), "window")
-        .where("id > first_id")
-        .groupBy("row").agg(F.collect_list("start").alias("starts"))
-    )
-    spans = (
-        texts.select("row", F.col("id").alias("span_id"), F.col("text_key").alias("span_key"))
-        .join(later, "row").drop("row").dropDuplicates(["span_id", "span_key"])
+        windows.join(first, "window").where("id > first_id").groupBy("row").agg(F.collect_list("start").alias("starts"))
     )
+    spans = written(texts.select("row", "text_key").join(later, "row").drop("row").dropDuplicates(["text_key"]), "repeat-spans")
+    touched = spark.sparkContext.broadcast(bitmap(spans, F.col("text_key"), LOG_BITS))
+
+    @F.arrow_udf("boolean")
+    def may_repeat(keys: pa.Array) -> pa.Array:
+        return pa.array(in_bitmap(touched.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text_col):
@@ -140,9 +155,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (
-        docs.select(id_col, text_col)
-        .join(spans, (F.col(id_col) == F.col("span_id")) & (F.xxhash64(text_col) == F.col("span_key")), "left")
-        .select(id_col, text_col, "starts")
-        .mapInArrow(cut, f"`{id_col}` {kind}, n_words long, n_removed long, kept_text string")
+    keyed = docs.select(id_col, text_col, _text_key(id_col, text_col))
+    # Texts without repeats are not shuffled.
+    clean = keyed.where(~may_repeat("text_key")).select(id_col, text_col, F.lit(None).cast("array<int>").alias("starts"))
+    repeating = keyed.where(may_repeat("text_key")).join(spans, "text_key", "left").select(id_col, text_col, "starts")
+    return clean.unionByName(repeating).mapInArrow(
+        cut, f"`{id_col}` {kind}, n_words long, n_removed long, kept_text string"
     )
