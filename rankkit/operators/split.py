@@ -32,69 +32,34 @@ def _user_window() -> Window:
     return Window.partitionBy("user_id").orderBy(*recency_order())
 
 
-def _rank_by_global_sort(rows: DataFrame, out: str) -> DataFrame:
-    """Exact per-user row numbers for users whose rows may not fit one task.
-
-    The rows are range-partitioned and sorted on (user, recency order), so a
-    heavy user is spread over many partitions.  Each row's rank is its index
-    inside its partition piece plus the row counts of the same user's pieces in
-    earlier partitions.  The piece table has at most one row per partition
-    boundary plus one per user here, which bounds its broadcast.
-    """
-    cols = rows.columns
-    ordered = rows.orderBy(F.col("user_id").asc(), *recency_order())
-    ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_idx", F.monotonically_increasing_id()
-    )
-    pieces = ordered.groupBy("_pid", "user_id").agg(
-        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt")
-    )
-    earlier = Window.partitionBy("user_id").orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    pieces = pieces.withColumn(
-        "_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))
-    ).drop("_cnt")
-    return ordered.join(F.broadcast(pieces), ["_pid", "user_id"]).select(
-        *cols,
-        (F.col("_idx") - F.col("_first") + 1 + F.col("_before")).cast("int").alias(out),
-    )
-
-
-def recency_rank(
-    ratings: DataFrame,
-    out: str = "recency_rank",
-    max_heavy_users: int = 10_000,
-    heavy_min_rows: int = 2_000_000,
-    labels: DataFrame | None = None,
-) -> DataFrame:
+def recency_rank(ratings: DataFrame, out: str = "recency_rank", labels: DataFrame | None = None) -> DataFrame:
     """Number every user's rows 1, 2, ... from newest to oldest.
 
-    Users with more than ``max(heavy_min_rows, total / max_heavy_users)`` rows
-    are ranked by a range-partitioned global sort; that rule admits at most
-    ``max_heavy_users`` users, so their id list is safe to broadcast.  All
-    other users are ranked by an ordinary window, whose groups the threshold
-    bounds.
+    Rows are numbered within each user's day, and the user's rows of newer days
+    are added.  Days of one user go to different tasks, so an account with a
+    large part of all rows is not ranked in one.  Rows without ``ts`` count as
+    one last day.
 
-    ``labels`` (user_id plus columns, one row per user) is left-joined onto
-    each branch where it is cheapest: after the window, whose output is
-    already partitioned by user, and by broadcast of the heavy users' few
-    labels on the sorted branch.  The rating rows are shuffled once.
+    ``labels`` (user_id plus columns, one row per user) is left-joined to the
+    counts by day, so the rating rows are shuffled once.
     """
-    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    limit = F.greatest(F.lit(heavy_min_rows), F.ceil(total / F.lit(max_heavy_users)))
-    heavy = counts.where(F.col("_n") > limit).select("user_id")
-    light = ratings.join(F.broadcast(heavy), "user_id", "left_anti").withColumn(
-        out, F.row_number().over(_user_window())
+    day = F.coalesce(F.floor(F.col("ts") / 86_400), F.lit(-(2**62)))
+    rows = ratings.withColumn("_day", F.struct("user_id", day.alias("day")))
+    days = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy("_day.user_id").orderBy(F.col("_day.day").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    heavy_rows = ratings.join(F.broadcast(heavy), "user_id", "left_semi")
-    ranked_heavy = _rank_by_global_sort(heavy_rows, out)
+    days = days.withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0))).drop("_n")
     if labels is not None:
-        light = light.join(labels, "user_id", "left")
-        heavy_labels = labels.join(F.broadcast(heavy), "user_id", "left_semi")
-        ranked_heavy = ranked_heavy.join(F.broadcast(heavy_labels), "user_id", "left")
-    return light.unionByName(ranked_heavy)
+        user = labels.withColumnRenamed("user_id", "_user")
+        days = days.join(user, F.col("_day.user_id") == F.col("_user"), "left").drop("_user")
+    inside = Window.partitionBy("_day").orderBy(*recency_order())
+    return (
+        rows.withColumn(out, F.row_number().over(inside))
+        .join(days, "_day")
+        .withColumn(out, (F.col(out) + F.col("_newer")).cast("int"))
+        .drop("_day", "_newer")
+    )
 
 
 def newest_rows(ratings: DataFrame, n: int = 3, out: str = "recency_rank") -> DataFrame:
@@ -261,11 +226,11 @@ def train_rows(ratings: DataFrame, cohorts: DataFrame, n: int = 3) -> DataFrame:
 def heldout_rows(ratings: DataFrame, cohorts: DataFrame, cohort: str, n: int = 3) -> DataFrame:
     """The ``n`` newest rows of each user of one evaluation cohort.
 
-    The cohort filter runs before ranking and only the top ``n`` per user are
-    numbered, so this never ranks the full table.
+    The newest rows are taken first, so an account with very many rows sends
+    only ``n`` from each task to the join with the cohort.
     """
     members = cohorts.where(F.col("cohort") == cohort).select("user_id")
-    return newest_rows(ratings.join(members, "user_id", "left_semi"), n)
+    return newest_rows(ratings, n).join(members, "user_id", "left_semi")
 
 
 def cohort_members(ratings: DataFrame, cohorts: DataFrame, cohort: str) -> DataFrame:

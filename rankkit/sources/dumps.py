@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-FACTOR_LINE = rf"^Row\(id=([0-9]+), features=\[({NUMBER}(?:, {NUMBER})*)\]\)$"
-REC_LINE = r"^Row\(userId=([0-9]+), movieId=\[((?:-?[0-9]+(?:, -?[0-9]+)*)?)\]\)$"
+FACTOR_LINE = rf"^Row\(id=([0-9]+), features=\[({NUMBER}(?:, {NUMBER})*+)\]\)$"
+REC_LINE = r"^Row\(userId=([0-9]+), movieId=\[((?:-?[0-9]+(?:, -?[0-9]+)*+)?)\]\)$"
 
 
 def _side(source) -> F.Column:
@@ -39,6 +39,12 @@ def _factor_candidates(lines: DataFrame) -> DataFrame:
     )
 
 
+def _usual_lengths(cand: DataFrame) -> DataFrame:
+    """side, dim: the most common vector length of each side."""
+    lengths = cand.groupBy("side", "dim").agg(F.count(F.lit(1)).alias("n"))
+    return lengths.groupBy("side").agg(F.max(F.struct("n", "dim"))["dim"].alias("dim"))
+
+
 def parse_factor_lines(lines: DataFrame) -> DataFrame:
     """side, id, features: one vector per (side, id).
 
@@ -51,10 +57,7 @@ def parse_factor_lines(lines: DataFrame) -> DataFrame:
         & F.col("features").isNotNull()
         & ~F.exists("features", lambda v: v.isNull() | F.isnan(v))
     ).withColumn("dim", F.size("features"))
-    lengths = cand.groupBy("side", "dim").agg(F.count(F.lit(1)).alias("n"))
-    modal = lengths.groupBy("side").agg(
-        F.max(F.struct("n", "dim"))["dim"].alias("dim")
-    )
+    modal = _usual_lengths(cand)
     # one row per side and length: a handful of rows, safe to broadcast
     kept = cand.join(F.broadcast(modal), ["side", "dim"], "left_semi")
     return kept.groupBy("side", "id").agg(
@@ -96,13 +99,17 @@ def parse_rec_lines(lines: DataFrame) -> DataFrame:
 
 
 def skipped_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """source, n_skipped: malformed lines per dump file (``kind`` is 'factor' or 'rec')."""
-    pattern = FACTOR_LINE if kind == "factor" else REC_LINE
-    return (
-        lines.where(~F.col("line").rlike(pattern))
-        .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("n_skipped"))
-    )
+    """source, n_skipped: skipped lines per dump file (``kind`` is 'factor' or 'rec').
+
+    Factor lines of another length than usual on their side count too."""
+    if kind == "factor":
+        cand = _factor_candidates(lines).withColumn("dim", F.size("features"))
+        usual = _usual_lengths(cand.where("features is not null")).withColumnRenamed("dim", "usual")
+        # one row per side, safe to broadcast
+        skipped = cand.join(F.broadcast(usual), "side", "left").where("features is null or dim != usual")
+    else:
+        skipped = lines.where(~F.col("line").rlike(REC_LINE))
+    return skipped.groupBy("source").agg(F.count(F.lit(1)).alias("n_skipped"))
 
 
 # ------------------------------------------------------------------ writers

@@ -36,7 +36,7 @@ def test_malformed_lines_are_skipped(spark):
     got = {r.id: r.features for r in dumps.parse_factor_lines(lines).collect()}
     assert got == {1: [5.0, 6.0], 4: [0.0015, -200.0]}
     skipped = dumps.skipped_lines(lines, "factor").first().n_skipped
-    assert skipped == 2
+    assert skipped == 3
 
 
 def test_rec_lines_keep_order(spark):
@@ -79,3 +79,12 @@ def test_csv_feed_reader(spark, tmp_path):
     assert [tuple(r) for r in ratings] == [(148, 44191, 4.0, 1482550089), (2, 3, None, 5)]
     movies = read_csv_table(spark, str(tmp_path / "m.csv"), "movies").collect()
     assert movies[0].title == 'Harbor, The "Big" (1999)'
+
+
+def test_very_long_lines_parse(spark):
+    numbers = ", ".join(["0.5"] * 20_000)
+    ids = ", ".join(map(str, range(20_000)))
+    factor = spark.createDataFrame([("item_factors/a", 1, f"Row(id=1, features=[{numbers}])")], "source string, line_no long, line string")
+    rec = spark.createDataFrame([("predictions_200/a", 1, f"Row(userId=1, movieId=[{ids}])")], "source string, line_no long, line string")
+    assert len(dumps.parse_factor_lines(factor).first().features) == 20_000
+    assert dumps.parse_rec_lines(rec).count() == 20_000

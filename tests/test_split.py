@@ -68,30 +68,23 @@ def test_positions_are_a_permutation(spark):
     assert [r.user_id for r in pos_none.orderBy("pos").collect()] == list(range(5000))
 
 
-def test_heavy_user_path_matches_window(spark, small_dir):
+def test_ranks_run_from_one_to_the_row_count(spark, small_dir):
     ratings = spark.read.schema(RATINGS).parquet(f"{small_dir}/ratings.parquet")
-    plain = sp.recency_rank(ratings, heavy_min_rows=10**12)
-    heavy = sp.recency_rank(ratings, heavy_min_rows=200, max_heavy_users=10**9)
-    # the bulk account is ranked by the global sort in the second run
-    assert heavy.where(F.col("user_id") == 1_000_000_000).count() > 200
-    key = ["user_id", "recency_rank"]
-    a = sorted(tuple(r) for r in plain.select(*key, "movie_id", "ts").collect())
-    b = sorted(tuple(r) for r in heavy.select(*key, "movie_id", "ts").collect())
-    assert a == b
-
-
-def test_heavy_path_with_many_partitions(spark, small_dir):
-    spark.conf.set("spark.sql.shuffle.partitions", "37")
-    try:
-        ratings = spark.read.schema(RATINGS).parquet(f"{small_dir}/ratings.parquet")
-        heavy = sp.recency_rank(ratings, heavy_min_rows=50, max_heavy_users=10**9)
-        per_user = heavy.groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("n"), F.min("recency_rank").alias("lo"),
-            F.max("recency_rank").alias("hi"), F.countDistinct("recency_rank").alias("d"),
-        )
-        assert per_user.where("lo != 1 OR hi != n OR d != n").count() == 0
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    ranked = sp.recency_rank(ratings)
+    assert ranked.count() == ratings.count()
+    per_user = ranked.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("recency_rank").alias("lo"),
+        F.max("recency_rank").alias("hi"), F.countDistinct("recency_rank").alias("d"),
+    )
+    assert per_user.where("lo != 1 OR hi != n OR d != n").count() == 0
+
+
+def test_an_account_of_three_million_rows_is_ranked_whole(spark):
+    rows = spark.range(3_000_000).selectExpr(
+        "7L as user_id", "id % 1000 as movie_id", "3.5D as rating", "1400000000 + (id * 7919) % 300000000 as ts"
+    )
+    found = sp.recency_rank(rows).agg(F.count("*"), F.min("recency_rank"), F.max("recency_rank"), F.countDistinct("recency_rank"))
+    assert tuple(found.first()) == (3_000_000, 1, 3_000_000, 3_000_000)
 
 
 def test_split_laws(spark, odd_dir):
