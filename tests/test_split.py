@@ -1,5 +1,4 @@
-"""Cohorts and splits on a hand-sized case, exact quotas, and the heavy-user
-ranking path."""
+"""Cohorts and splits on a hand-sized case, exact quotas, and ranks of large accounts."""
 
 import pytest
 from pyspark.sql import functions as F
