@@ -3,7 +3,7 @@
     python -m rankkit.cli split    --size full --data DIR --out PATH
     python -m rankkit.cli baseline --size full --data DIR
     python -m rankkit.cli tune     --size small --data DIR --out PATH
-    python -m rankkit.cli train    --data DIR --out PATH
+    python -m rankkit.cli train    --size full --data DIR --out PATH
     python -m rankkit.cli export   --data DIR --out PATH
 
 ``--size`` is ``small`` (shuffled 60/20/20 users, smaller ALS grid) or
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "split":
         splitting.run_split(spark, read_ratings(spark, args.data), args.out, args.size)
     elif args.job == "baseline":
-        path = splitting.written_split(spark, args.data, "full")
+        path = splitting.written_split(spark, args.data, args.size)
         popularity.sweep_from_split(spark, path).show()
         popularity.baseline_from_split(spark, path).show()
     elif args.job == "tune":
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         trials.show()
         factorisation.tuning_from_split(spark, path, args.size).show()
     elif args.job == "train":
-        path = splitting.written_split(spark, args.data, "full")
+        path = splitting.written_split(spark, args.data, args.size)
         train = splitting.read_split(spark, path).where(F.col("split") == "train")
         model = fx.fit_als(
             train, factorisation.EXPORT_RANK, factorisation.EXPORT_REG, factorisation.EXPORT_ITER, factorisation.SEED

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -38,6 +38,15 @@ def new_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new folder under the shared work folder and read them back.
+
+    Lineage and plan statistics start afresh, so loops keep short plans."""
+    path = new_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on whatever file system Spark resolves it to."""
     jvm = spark.sparkContext._jvm
@@ -57,12 +66,16 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def input_signature(spark: SparkSession, path: str) -> str:
-    """Path, length and modification time of an input, for keying derived tables."""
+    """Path, length and modification time of every file of an input (a file or
+    a folder), for keying derived tables."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    return f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+    listing, found = fs.listFiles(hpath, True), []
+    while listing.hasNext():
+        status = listing.next()
+        found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return "\n".join(sorted(found))
 
 
 def derived_dir(spark: SparkSession, name: str, *parts: object) -> str:

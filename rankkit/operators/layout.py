@@ -9,8 +9,8 @@ components:
   (attraction) and onto negative partners drawn by a seeded hash of
   (epoch, id, draw) (repulsion), sums the forces per id with a partial
   aggregate, and moves every point; the step shrinks linearly to zero;
-* coordinates are checkpointed to the shared checkpoint folder every few
-  epochs, so lineage stays short and a lost executor recomputes at most a
+* coordinates are written to the shared work folder every few epochs and
+  read back, so plans stay short and a lost executor recomputes at most a
   few epochs.
 
 UMAP-style weights (McInnes et al., 2018): for each id, with rho its nearest
@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankkit.config import written
 from rankkit.operators.embedding import pca_project
 from rankkit.operators.split import hash_positions
 
@@ -193,18 +194,18 @@ def force_layout(
     exaggeration: float = 1.0,
     exaggeration_epochs: int = 0,
     seed: int = 42,
-    checkpoint_every: int = 2,
+    write_every: int = 2,
 ) -> DataFrame:
     """id, x, y after ``n_epochs`` of attraction along edges and sampled repulsion.
 
     Per epoch the attracting rows (one per edge) and repelling rows (one per
     draw) form one force table that is summed per id in a single aggregate.
     """
-    coords = _initial(vectors, seed).checkpoint(eager=True)
+    coords = written(_initial(vectors, seed), "layout_start")
     n = coords.count()
     if n < 2:
         return coords.select("id", "x", "y")
-    edges = edges.checkpoint(eager=True)
+    edges = written(edges, "layout_edges")
     for epoch in range(n_epochs):
         alpha = learning_rate * (1.0 - epoch / n_epochs)
         pull = exaggeration if epoch < exaggeration_epochs else 1.0
@@ -239,8 +240,8 @@ def force_layout(
             (F.col("x") + alpha * F.coalesce("fx", F.lit(0.0))).alias("x"),
             (F.col("y") + alpha * F.coalesce("fy", F.lit(0.0))).alias("y"),
         )
-        if (epoch + 1) % checkpoint_every == 0 or epoch + 1 == n_epochs:
-            coords = coords.checkpoint(eager=True)
+        if (epoch + 1) % write_every == 0 or epoch + 1 == n_epochs:
+            coords = written(coords, "layout_coordinates")
     return coords.select("id", "x", "y")
 
 
