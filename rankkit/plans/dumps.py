@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankkit.config import new_dir
-from rankkit.operators import hits
+from rankkit.operators import hits, serving
 from rankkit.operators import split as sp
 from rankkit.operators.evaluation import pair_personalised as pair_lists
 from rankkit.operators.evaluation import ranking_report as report
 from rankkit.operators.evaluation import user_scores
+from rankkit.operators.popularity import damped_popularity
+from rankkit.plans.splitting import clean_table
 from rankkit.sources import dumps
 from rankkit.sources.tables import read_ratings, read_table
 
@@ -104,3 +106,14 @@ def missed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.first_misses(missed_items(spark, data_dir), 50)
+
+
+def serve_unseen_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 100 unrated movies for every user: the dumped list, then popular movies."""
+    return serving.unseen_lists(
+        parse_rec_lines(spark, data_dir),
+        read_ratings(spark, data_dir),
+        damped_popularity(clean_table(spark, data_dir), 100),
+        read_table(spark, data_dir, "movies"),
+        K,
+    )

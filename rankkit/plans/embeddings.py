@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankkit.config import written
 from rankkit.operators import embedding as emb
 from rankkit.operators import layout
 from rankkit.operators import neighbours as nb
+from rankkit.operators.current import winners
+from rankkit.operators.fold_in import fold_in_users
 from rankkit.plans.dumps import factor_vectors
+from rankkit.plans.splitting import clean_table
 
 
 def _side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
@@ -21,6 +25,16 @@ def factor_dump_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.recommend_by_dot(_side(spark, data_dir, "user"), _side(spark, data_dir, "item"), 100)
 
 
+def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 best dumped movies for each rater without a dumped vector, whose
+    vector is fitted to the movie vectors from their current ratings."""
+    vectors = written(factor_vectors(spark, data_dir), "factor_vectors")
+    items = vectors.where(F.col("side") == "item").select("id", "features")
+    trained = vectors.where(F.col("side") == "user").select(F.col("id").alias("user_id"))
+    ratings = winners(clean_table(spark, data_dir)).join(trained, "user_id", "left_anti")
+    return nb.recommend_by_dot(written(fold_in_users(ratings, items), "new_users"), items, 100)
+
+
 def knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 200-nearest-neighbour graph of the dumped movie vectors."""
     return nb.knn_graph(_side(spark, data_dir, "item"), 200)

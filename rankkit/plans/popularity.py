@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankkit.operators import backtest
 from rankkit.operators import popularity as pop
 from rankkit.operators import split as sp
 from rankkit.operators.evaluation import ranking_report
 from rankkit.operators.scaling import minmax_scale
-from rankkit.plans.splitting import written_split
+from rankkit.plans.splitting import clean_table, written_split
 from rankkit.sources.splits import read_split
 from rankkit.sources.tables import read_ratings
 
@@ -80,3 +81,8 @@ def baseline_from_split(spark: SparkSession, path: str) -> DataFrame:
 
 def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_from_split(spark, written_split(spark, data_dir, "full"))
+
+
+def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the popularity list, fitted on earlier ratings, would have done each month."""
+    return backtest.popularity_backtest(clean_table(spark, data_dir), PRIOR, K)

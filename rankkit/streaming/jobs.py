@@ -26,9 +26,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rankkit.config import new_dir
+from rankkit.config import new_dir, written
 from rankkit.functions.ratings import is_clean, rejection_reason
 from rankkit.schemas import RATINGS
+from rankkit.sources.dumps import parse_rec_lists
+from rankkit.sources.tables import read_table
 
 PRIOR = 100
 WEEK_SECONDS = 604_800
@@ -151,6 +153,23 @@ def start_update(frame: DataFrame, sink: str, checkpoint: str, available_now: bo
     return _start(frame, _batch_writer(sink), checkpoint, "update", available_now)
 
 
+def list_hits_frame(stream: DataFrame, lists: DataFrame, parts: int = 16) -> DataFrame:
+    """Per UTC week, the ratings of users with a list (user_id, predicted) and how
+    many of them are for a movie on it.
+
+    Lists are cut into ``parts`` by movie, so the rows of one busy account meet
+    its list in several tasks."""
+    part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    cut = lists.select("user_id", "predicted", part).select(
+        "user_id", "part", F.filter("predicted", lambda m: F.pmod(m, F.lit(parts)) == F.col("part")).alias("listed")
+    )
+    counted = _clean_distinct(stream).withColumn("part", F.pmod("movie_id", F.lit(parts))).join(cut, ["user_id", "part"])
+    week = F.timestamp_seconds(F.floor(F.col("ts") / WEEK_SECONDS) * WEEK_SECONDS)
+    return counted.groupBy(week.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count_if(F.array_contains("listed", F.col("movie_id"))).alias("n_hits")
+    )
+
+
 # ------------------------------------------------------ newest rows per user
 
 _LATEST_OUT = T.StructType(
@@ -268,3 +287,12 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_by_key(spark, sink, ["user_id"]).select(
         "user_id", "movie_id", "rating", "ts", "recency_rank"
     )
+
+
+def stream_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of incoming ratings that fall on the user's dumped list."""
+    lists = written(parse_rec_lists(read_table(spark, data_dir, "rec_lines")), "rec_lists")
+    sink = _run(spark, "stream_list_hits", lambda stream: list_hits_frame(stream, lists), data_dir)
+    return latest_by_key(spark, sink, ["window_start"]).select(
+        "window_start", "n_ratings", "n_hits", (F.col("n_hits") / F.col("n_ratings")).alias("hit_share")
+    )
