@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ COUNTER_BLOCK = 1 << 16
 LOG_SHARED_BITS = 27
 LOG_SIGNATURE_BITS = 24
 FRAGMENTS = 8
+#: Keys that a task gathers before it sends them.
+PACKED_KEYS = 4_000_000
 
 
 def _ngram_sets(words: Words, n: int) -> Iterator[np.ndarray]:
@@ -144,20 +147,63 @@ def _head_keys(ordered: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(keys), np.concatenate(places)
 
 
-def _heads(docs: DataFrame, text_col: str, n: int, percent: int, levels) -> DataFrame:
-    """The keys of the heads of all distinct sets."""
+def _packed(keys: np.ndarray) -> pa.RecordBatch:
+    """Keys by bucket: their first 32 bits, of which the bucket holds the first 12.
+
+    A key that occurs more often than twice is kept twice."""
+    short = np.sort(keys >> np.uint64(32)).astype(np.uint32)
+    keep = np.ones(len(short), dtype=bool)
+    keep[2:] = short[2:] != short[:-2]
+    short = short[keep]
+    bucket = short >> np.uint32(20)
+    first = np.flatnonzero(np.diff(bucket, prepend=np.uint32(1 << 31)))
+    rest = (short & np.uint32(0xFFFFF)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[first].astype(np.int32)), pa.array([part.tobytes() for part in np.split(rest, first[1:])] if len(first) else [], pa.binary())],
+        names=["bucket", "keys"],
+    )
+
+
+def _repeats(key: tuple[Any, ...], groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The part of a filter with the keys that occur twice in a bucket.
+
+    Working memory is a fixed table, however many keys the bucket has."""
+    seen, twice = np.zeros(1 << 20, dtype=bool), np.zeros(1 << 20, dtype=bool)
+    for group in groups:
+        for raw in group["keys"]:
+            part = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 3).astype(np.uint32)
+            keys = part[:, 0] | part[:, 1] << np.uint32(8) | part[:, 2] << np.uint32(16)
+            twice[keys[seen[keys]]] = True
+            twice[keys[1:][keys[1:] == keys[:-1]]] = True
+            seen[keys] = True
+    bits = twice.reshape(1 << (LOG_SHARED_BITS - 12), -1).any(axis=1)
+    yield pd.DataFrame({"bucket": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
+def _shared_keys(docs: DataFrame, text_col: str, n: int, percent: int, levels) -> np.ndarray:
+    """A filter, for ``in_bitmap``, of the keys that heads of several sets hold."""
 
     def run(batches):
         seen: set[int] = set()
+        waiting, size = [], 0
         for batch in chunks(batches, text_col):
-            out = [np.zeros(0, np.uint64)]
             for grams in _ngram_sets(split_words(batch.column(text_col)), n):
                 if len(grams) and (sig := _signature(grams)) not in seen:
                     seen.add(sig)
-                    out.append(_head_keys(_ordered(grams, levels.value)[0], percent)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64))], names=["gram"])
-
-    return docs.select(text_col).mapInArrow(run, "gram long")
+                    waiting.append(_head_keys(_ordered(grams, levels.value)[0], percent)[0])
+                    size += len(waiting[-1])
+            if size > PACKED_KEYS:
+                yield _packed(np.concatenate(waiting))
+                waiting, size = [], 0
+        if waiting:
+            yield _packed(np.concatenate(waiting))
+
+    packed = docs.select(text_col).mapInArrow(run, "bucket int, keys binary")
+    table = np.zeros(1 << (LOG_SHARED_BITS - 6), dtype=np.uint64)
+    words = len(table) >> 12
+    for row in packed.groupBy("bucket").applyInPandas(_repeats, "bucket int, bits binary").collect():
+        table[row["bucket"] * words : (row["bucket"] + 1) * words] = np.frombuffer(row["bits"], dtype=np.uint64)
+    return table
 
 
 def _posts(docs: DataFrame, text_col: str, n: int, percent: int, levels, shared) -> DataFrame:
@@ -176,43 +222,52 @@ def _posts(docs: DataFrame, text_col: str, n: int, percent: int, levels, shared)
                 ordered, level = _ordered(grams, levels.value)
                 keys, places = _head_keys(ordered, percent)
                 found = in_bitmap(shared.value, keys)
-                rows.append((sig, len(grams), float(level.mean()), places[found], keys[found].view(np.int64)))
+                rows.append((sig, len(grams), int(level.mean()), places[found], keys[found].view(np.int64)))
             count = [len(r[3]) for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(pa.array(np.repeat(np.array([r[i] for r in rows], dtype=t), count)) for i, t in enumerate((np.int64, np.int64, np.float64))),
+                    *(pa.array(np.repeat(np.array([r[i] for r in rows], dtype=t), count)) for i, t in enumerate((np.int64, np.int64, np.int32))),
                     pa.array(np.concatenate([np.zeros(0, np.int64), *(r[3] for r in rows)]), pa.int64()),
                     pa.array(np.concatenate([np.zeros(0, np.int64), *(r[4] for r in rows)])),
                 ],
                 names=["sig", "n", "typical", "place", "gram"],
             )
 
-    return docs.select(text_col).mapInArrow(run, "sig long, n long, typical double, place long, gram long")
+    return docs.select(text_col).mapInArrow(run, "sig long, n long, typical int, place long, gram long")
+
 
+def _fragments(
+    docs: DataFrame, id_col: str, text_col: str, n: int, levels, pairs: DataFrame, owners: DataFrame
+) -> DataFrame:
+    """The sets that occur in pairs (a, b), cut into fragments of the global order.
 
-def _fragments(docs: DataFrame, text_col: str, n: int, levels, pairs: DataFrame) -> DataFrame:
-    """The sets that occur in pairs (a, b), cut into fragments of the global order."""
+    Of equal sets, only the one of the row that ``owners`` (sig, owner) names is
+    sent.  Within a fragment, 32 bits name an n-gram: even between two texts of
+    20,000 words, a false match is a matter of one pair in a hundred, and it
+    counts only where the overlap is exactly one short."""
     cuts = np.quantile(levels.value[levels.value > 0] if levels.value.any() else [0], np.arange(1, FRAGMENTS) / FRAGMENTS)
-    signatures = pairs.select(F.explode(F.array("a", "b")).alias("sig"))
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(signatures, F.col("sig"), LOG_SIGNATURE_BITS))
+    members = owners.join(pairs.select(F.explode(F.array("a", "b")).alias("sig")), "sig", "left_semi")
+    member = F.col("sig").bitwiseXOR(F.col("owner"))
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(members, member, LOG_SIGNATURE_BITS))
 
     def run(batches):
         seen: set[int] = set()
-        for batch in chunks(batches, text_col):
+        for batch in chunks(batches, "text"):
             rows = []
-            for grams in _ngram_sets(split_words(batch.column(text_col)), n):
+            owners = batch.column("owner").to_numpy()
+            for owner, grams in zip(owners, _ngram_sets(split_words(batch.column("text")), n)):
                 if not len(grams) or (sig := _signature(grams)) in seen:
                     continue
-                seen.add(sig)
-                if in_bitmap(wanted.value, np.array([sig]).view(np.uint64))[0]:
+                if in_bitmap(wanted.value, np.array([sig ^ int(owner)]).view(np.uint64))[0]:
+                    seen.add(sig)
                     ordered, level = _ordered(grams, levels.value)
-                    parts = np.split(ordered.view(np.int64), np.searchsorted(level, cuts))
+                    parts = np.split(ordered.astype(np.uint32).view(np.int32), np.searchsorted(level, cuts))
                     rows += [{"sig": sig, "n": len(grams), "fragment": i, "grams": part} for i, part in enumerate(parts) if len(part)]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    schema = pa.schema([("sig", pa.int64()), ("n", pa.int64()), ("fragment", pa.int32()), ("grams", pa.list_(pa.int64()))])
-    rows = docs.select(text_col).mapInArrow(run, "sig long, n long, fragment int, grams array<long>")
-    return written(rows.dropDuplicates(["sig", "fragment"]), "ngram-fragments")
+    schema = pa.schema([("sig", pa.int64()), ("n", pa.int64()), ("fragment", pa.int32()), ("grams", pa.list_(pa.int32()))])
+    rows = docs.select(F.col(text_col).alias("text"), F.xxhash64(id_col).alias("owner"))
+    return written(rows.mapInArrow(run, "sig long, n long, fragment int, grams array<int>"), "ngram-fragments")
 
 
 def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percent: int) -> Column:
@@ -222,20 +277,37 @@ def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percen
 
 def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those similar enough: overlaps are counted fragment
-    by fragment and summed."""
+    by fragment and summed.  A set that came twice gives equal parts, which count once."""
     left = fragments.select(F.col("sig").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("sig").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("grams").alias("grams_b"))
     return (
         pairs.join(left, "a")
         .join(right, ["b", "fragment"])
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"))
+        .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"))
         .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum("part").alias("overlap"))
+        .agg(F.collect_set(F.struct("fragment", "part")).alias("parts"))
+        .withColumn("overlap", F.aggregate("parts", F.lit(0), lambda total, p: total + p["part"]))
         .where(F.col("overlap") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("overlap")) * percent)
         .select("a", "b")
     )
 
 
+def _between_components(posts: DataFrame) -> DataFrame:
+    """The posts of n-grams that texts of different components share.
+
+    A few posts of other n-grams may stay."""
+    roots = posts.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    table = bitmap(roots.where("low < high"), F.col("gram"), LOG_SHARED_BITS)
+    wanted = posts.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches):
+        for batch in batches:
+            grams = batch.column("gram").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(in_bitmap(wanted.value, grams)))
+
+    return posts.mapInArrow(run, posts.schema)
+
+
 def ngram_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -250,17 +322,19 @@ def ngram_components(
     spark = docs.sparkSession
     profile = written(_profile(docs, id_col, text_col, n), "ngram-profile")
     levels = spark.sparkContext.broadcast(_rarity(profile))
-    repeated = _heads(docs, text_col, n, percent, levels).groupBy("gram").count().where("count > 1")
-    shared = spark.sparkContext.broadcast(bitmap(repeated, F.col("gram"), LOG_SHARED_BITS))
+    shared = spark.sparkContext.broadcast(_shared_keys(docs, text_col, n, percent, levels))
     posts = written(_posts(docs, text_col, n, percent, levels, shared), "ngram-heads")
 
+    texts = profile.where("block is null")
+    owners = texts.where("n > 0").groupBy("sig").agg(F.min(F.xxhash64(id_col)).alias("owner"))
+
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = written(pairs, "ngram-pairs")
-        return written(_links(pairs, _fragments(docs, text_col, n, levels, pairs), percent), "ngram-links")
+        return written(_links(pairs, _fragments(docs, id_col, text_col, n, levels, pairs, owners), percent), "ngram-links")
 
-    hubs = posts.groupBy("gram").agg(F.max(F.struct("typical", "sig", "n", "place")).alias("hub"), F.min("sig").alias("low"), F.max("sig").alias("high"))
+    hubs = posts.groupBy("gram").agg(F.max(F.struct("typical", "sig", "n", "place")).alias("hub"))
     near_hub = (
-        posts.join(hubs.where("low < high").select("gram", "hub"), "gram")
+        posts.join(hubs, "gram")
         .where((F.col("sig") != F.col("hub.sig")) & _may_link(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place"), percent))
         .select(F.least("sig", "hub.sig").alias("a"), F.greatest("sig", "hub.sig").alias("b"))
         .distinct()
@@ -274,6 +348,7 @@ def ngram_components(
         ),
         "ngram-posts",
     )
+    posts = written(_between_components(posts), "ngram-open-posts")
     # Texts of one length that hold the n-gram at one place are judged together.
     kinds = posts.groupBy("gram", "n", "place").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     other = kinds.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("n", "place", "low", "high")))
@@ -292,7 +367,6 @@ def ngram_components(
     )
     roots = connected_components(links.unionByName(similar(across)))
 
-    texts = profile.where("block is null")
     least = texts.where("n > 0").groupBy("sig").agg(F.min(id_col).alias("least"))
     rooted = least.join(roots, least["sig"] == roots["node"], "left").select(
         "sig", "least", F.coalesce("root", "sig").alias("root")
