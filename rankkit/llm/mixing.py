@@ -39,7 +39,8 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, max_epo
     total = F.sum("source_size").over(everything) * F.lit(float(share))
     left = F.greatest(total - F.coalesce(F.sum("cap").over(before), F.lit(0.0)), F.lit(0.0))
     levelled = weighed.withColumn("level", left / F.sum("weight").over(onward))
-    free = F.min(F.when(F.col("cap") > F.col("level") * F.col("weight"), F.col("level"))).over(everything)
+    # The first source below its cap sets the level; those after it show less.
+    free = F.max(F.when(F.col("cap") > F.col("level") * F.col("weight"), F.col("level"))).over(everything)
     return levelled.withColumn("free_level", free).select(
         "source",
         "source_size",

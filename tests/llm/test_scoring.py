@@ -10,7 +10,7 @@ from rankkit.llm.decontamination import benchmark_hits
 from rankkit.llm.language_id import build_model, count_phrases, identify_language
 from rankkit.llm.language_model import score_texts
 from rankkit.llm.line_quality import score_quality
-from rankkit.llm.mixing import mix_sources
+from rankkit.llm.mixing import mix_sources, source_targets
 from rankkit.llm.token_counts import PATTERN, count_section_tokens, read_ranks
 from rankkit.llm.url_filter import judge_urls
 from tests.llm.cases import SCHEMA, documents, frame, words_of
@@ -70,6 +70,24 @@ def test_urls(spark):
         assert (found[i]["host"], found[i]["path"], found[i]["rule"], found[i]["verdict"]) == (host, path, rule, verdict), url
 
 
+@pytest.mark.parametrize("sizes", [[100] * 7, [5, 900, 40, 40, 300, 1, 77], [1000, 10, 10, 10], [3], [0, 0]])
+@pytest.mark.parametrize("share", [0.5, 1.5, 1.9, 3.0])
+def test_targets_reshare_what_capped_sources_leave(spark, sizes, share):
+    weights = [(3.0, 1.0, 2.0)[i % 3] for i in range(len(sizes))]
+    expected, capped = [0.0] * len(sizes), set()
+    while True:
+        left = share * sum(sizes) - sum(2.0 * sizes[i] for i in capped)
+        free = [i for i in range(len(sizes)) if i not in capped]
+        expected = [2.0 * sizes[i] if i in capped else left * weights[i] / sum(weights[j] for j in free) for i in range(len(sizes))]
+        above = {i for i in free if expected[i] > 2.0 * sizes[i]}
+        if not above:
+            break
+        capped |= above
+    rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    found = {r["source"]: r["target"] for r in source_targets(rows, [3.0, 1.0, 2.0], share, 2.0).collect()}
+    assert [found[f"s{i}"] for i in range(len(sizes))] == pytest.approx(expected)
+
+
 def test_mix_meets_targets(spark):
     rows = documents(6, families=60)
     found = mix_sources(frame(spark, rows)).collect()
