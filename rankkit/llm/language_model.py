@@ -3,7 +3,8 @@
 Counts of words and word pairs over all training texts are put on a log scale.
 An n-gram of level q enters the filter with each of the numbers 1 to q; probing
 1, 2, 3 ... until one is missing gives its level back.  The filter has a fixed
-size, so it can be sent to every worker however large the corpus is.
+number of bits for each entry, so it grows with the corpus and stays as precise.
+It is cut into parts of bounded size that workers read one after another.
 """
 
 from __future__ import annotations
@@ -12,20 +13,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from rankkit.llm.storage import written
 from rankkit.llm.words import chunks, joined, mix, split_words
 
-LOG_BLOCKS = 9
-BLOCK_WORDS = 1 << 13
+#: N-grams are dealt by their first bits to regions, each with bits of its own.
+LOG_REGIONS = 12
+#: With these, one of 700 n-grams that never occurred seems to have.
+BITS_PER_ENTRY = 16
 PROBES = 5
 BASE = 1.5
-#: At this many entries, half of the bits are set.
-CAPACITY = int((1 << LOG_BLOCKS) * BLOCK_WORDS * 64 * np.log(2) / PROBES)
+PART_BYTES = 1 << 25
+#: Tokens that a task looks up together, so that it seldom rereads the parts.
+GROUP_TOKENS = 1_500_000
 MOST_FREQUENT = 1 << 20
 MERGE_AT = 3_000_000
+BUILD_AT = 1_000_000
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
 
@@ -46,14 +51,23 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return distinct, np.bincount(inverse, weights=counts, minlength=len(distinct)).astype(np.int64)
 
 
+def _region(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - LOG_REGIONS)).astype(np.int64)
+
+
 def _gram_counts(training: DataFrame, text_col: str) -> DataFrame:
-    """Counts of words (size 1) and pairs (size 2), added up within tasks."""
+    """Counts of words (size 1) and pairs (size 2), added up within tasks.
+
+    A row has the n-grams of a region, packed, and their counts."""
 
     def rows(size: int, parts: list) -> pa.RecordBatch:
         grams, counts = _summed(parts)
+        region = _region(grams)
+        first = np.flatnonzero(np.diff(region, prepend=-1))
+        packed = ([x.tobytes() for x in np.split(values, first[1:])] for values in (grams, counts))
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(grams), size, np.int32)), pa.array(grams.view(np.int64)), pa.array(counts)],
-            names=["size", "gram", "n"],
+            [pa.array(region[first], pa.int32()), pa.array(np.full(len(first), size, np.int32)), *(pa.array(x, pa.binary()) for x in packed)],
+            names=["region", "size", "grams", "counts"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,78 +83,112 @@ def _gram_counts(training: DataFrame, text_col: str) -> DataFrame:
             if parts:
                 yield rows(size, parts)
 
-    counted = training.select(text_col).mapInArrow(run, "size int, gram long, n long")
-    return counted.groupBy("size", "gram").agg(F.sum("n").alias("n"))
-
-
-def _places(grams: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The filter block of each n-gram, and a hash that gives its bits at a level."""
-    return (grams >> np.uint64(64 - LOG_BLOCKS)).astype(np.int64), mix(grams + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return training.select(text_col).mapInArrow(run, "region int, size int, grams binary, counts binary")
 
 
-def _bit(hashed: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word in the block, and the bit in it, that a probe looks at."""
-    step = (hashed >> np.uint64(32)) | np.uint64(1)
-    at = (hashed + np.uint64(probe) * step) & np.uint64(BLOCK_WORDS * 64 - 1)
-    return (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
+def _bits(hashed: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
+    """The bit, of ``size`` bits, that a probe looks at."""
+    step = (hashed << np.uint64(32)) | np.uint64(1)
+    return (((hashed + np.uint64(probe) * step) >> np.uint64(32)) * size.astype(np.uint64) >> np.uint64(32)).astype(np.int64)
 
 
-def levels_in(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The level of each n-gram, 0 if it is not in the filter."""
-    level = np.zeros(len(grams), dtype=np.int64)
-    left = np.arange(len(grams))
-    while len(left):
-        block, hashed = _places(grams[left], level[left] + 1)
-        alive = np.arange(len(left))
-        for probe in range(PROBES):
-            word, bit = _bit(hashed[alive], probe)
-            alive = alive[(table[block[alive], word] & bit) != 0]
-        left = left[alive]
-        level[left] += 1
-    return level
+def _numbered(grams: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """A hash of each n-gram with a number."""
+    return mix(grams + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _filter(counts: DataFrame) -> tuple[np.ndarray, int]:
-    """The filter, and the least level of pairs in it.
+def region_filters(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The regions of some n-grams, and the filter of each as 64-bit words."""
+    level = np.floor(np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64) + 1
+    number = np.arange(level.sum()) - np.repeat(np.cumsum(level) - level, level) + 1
+    hashed = _numbered(np.repeat(grams, level), number)
+    regions, at = np.unique(_region(grams), return_inverse=True)
+    size = -(-np.bincount(at, weights=level).astype(np.int64) * BITS_PER_ENTRY // 64) * 64
+    begin = np.cumsum(size) - size
+    at = np.repeat(at, level)
+    bits = np.zeros(size.sum(), dtype=bool)
+    for probe in range(PROBES):
+        bits[begin[at] + _bits(hashed, probe, size[at])] = True
+    return regions, np.split(np.packbits(bits, bitorder="little").view(np.uint64), begin[1:] // 64)
 
-    All words and pairs are counted; pairs enter from the lowest level at which
-    everything fits, so a larger corpus brings better-founded pairs."""
-    level = (F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1).cast("int")
-    levelled = counts.select("size", "gram", level.alias("level"))
-    histogram = {(r["size"], r["level"]): r["count"] for r in levelled.groupBy("size", "level").count().collect()}
-    top = max((q for _, q in histogram), default=1)
 
-    def entries(least: int) -> int:
-        return sum(c * (q if s == 1 else q - least + 1) for (s, q), c in histogram.items() if s == 1 or q >= least)
+def _model(training: DataFrame, text_col: str) -> DataFrame:
+    """Exact counts of all words (gram, n); besides, the filter (region, bits)."""
 
-    least = next((q for q in range(2, top + 1) if entries(q) <= CAPACITY), top + 1)
+    def rows(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
+        summed = {size: _summed(parts) for size, parts in held.items() if parts}
+        if 2 in summed:
+            grams, counts = summed[2]
+            summed[2] = grams[counts > 1], counts[counts > 1]
+        regions, filters = region_filters(*(np.concatenate(x) for x in zip(*summed.values())))
+        words, counts = summed.get(1, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+        for columns in (
+            [pa.array(words.view(np.int64)), pa.array(counts), pa.nulls(len(words), pa.int32()), pa.nulls(len(words), pa.binary())],
+            [pa.nulls(len(regions), pa.int64())] * 2 + [pa.array(regions, pa.int32()), pa.array([f.tobytes() for f in filters], pa.binary())],
+        ):
+            yield pa.RecordBatch.from_arrays(columns, names=["gram", "n", "region", "bits"])
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[int, np.ndarray] = {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {1: [], 2: []}
+        waiting, last = 0, None
         for batch in batches:
-            grams = batch.column("gram").to_numpy(zero_copy_only=False).view(np.uint64)
-            count = batch.column("entries").to_numpy(zero_copy_only=False)
-            grams = np.repeat(grams, count)
-            number = np.arange(len(grams)) - np.repeat(np.cumsum(count) - count, count) + 1
-            block, hashed = _places(grams, number)
-            order = np.argsort(block, kind="stable")
-            for at in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
-                if len(at):
-                    bits = blocks.setdefault(int(block[at[0]]), np.zeros(BLOCK_WORDS, dtype=np.uint64))
-                    for probe in range(PROBES):
-                        np.bitwise_or.at(bits, *_bit(hashed[at], probe))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(blocks), pa.int64()), pa.array([b.tobytes() for b in blocks.values()], pa.binary())], names=["block", "bits"]
-        )
-
-    rows = levelled.where((F.col("size") == 1) | (F.col("level") >= least)).select(
-        "gram", F.when(F.col("size") == 1, F.col("level")).otherwise(F.col("level") - least + 1).alias("entries")
-    )
-    table = np.zeros((1 << LOG_BLOCKS, BLOCK_WORDS), dtype=np.uint64)
-    by_block = rows.repartition(F.shiftrightunsigned("gram", 64 - LOG_BLOCKS))
-    for row in by_block.mapInArrow(build, "block long, bits binary").toLocalIterator():
-        table[row["block"]] |= np.frombuffer(row["bits"], dtype=np.uint64)
-    return table, least
+            for region, size, grams, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if region != last and waiting > BUILD_AT:
+                    yield from rows(held)
+                    held, waiting = {1: [], 2: []}, 0
+                held[size].append((np.frombuffer(grams, np.uint64), np.frombuffer(counts, np.int64)))
+                waiting, last = waiting + len(grams) // 8, region
+        if waiting:
+            yield from rows(held)
+
+    by_region = _gram_counts(training, text_col).repartition("region").sortWithinPartitions("region")
+    return by_region.mapInArrow(run, "gram long, n long, region int, bits binary")
+
+
+def _parts(filters: DataFrame) -> tuple[np.ndarray, list[Broadcast]]:
+    """The filter in parts, and where each region is: part, first word, words.
+
+    The driver holds one part at a time."""
+    context = filters.sparkSession.sparkContext
+    place = np.zeros((3, 1 << LOG_REGIONS), dtype=np.int64)
+    parts: list[Broadcast] = []
+    held: list[np.ndarray] = []
+    size = 0
+    for row in filters.toLocalIterator():
+        bits = np.frombuffer(row["bits"], dtype=np.uint64)
+        if held and (size + len(bits)) * 8 > PART_BYTES:
+            parts.append(context.broadcast(np.concatenate(held)))
+            held, size = [], 0
+        place[:, row["region"]] = len(parts), size, len(bits)
+        held.append(bits)
+        size += len(bits)
+    if held:
+        parts.append(context.broadcast(np.concatenate(held)))
+    return place, parts
+
+
+def _read(part: Broadcast) -> np.ndarray:
+    """A part from the worker's disk; ``value`` would keep all parts in memory."""
+    return part.load_from_path(part._path) if hasattr(part, "_path") else part.value
+
+
+def levels_in(place: np.ndarray, parts: list[Broadcast], grams: np.ndarray) -> np.ndarray:
+    """The level of each n-gram, 0 if it is not in the filter."""
+    level = np.zeros(len(grams), dtype=np.int8)
+    region = _region(grams)
+    part, begin, words = place
+    for number, broadcast in enumerate(parts):
+        left = np.flatnonzero(((part == number) & (words > 0))[region])
+        table = _read(broadcast) if len(left) else None
+        while len(left):
+            hashed = _numbered(grams[left], level[left] + 1)
+            for probe in range(PROBES):
+                at = region[left]
+                bit = _bits(hashed, probe, words[at] * 64)
+                found = (table[begin[at] + (bit >> 6)] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1
+                left, hashed = left[found], hashed[found]
+            level[left] += 1
+    return level
 
 
 def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
@@ -175,15 +223,15 @@ def score_texts(
     alone.  Rows that repeat an id are scored one by one; with no training text,
     every token is unknown."""
     spark = docs.sparkSession
-    counts = written(_gram_counts(training, text_col).where("size = 1 or n > 1"), "lm-counts")
-    words = counts.where("size = 1")
+    learned = written(_model(training, text_col), "lm-model")
+    words = learned.where("gram is not null").select("gram", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     n, v = int(size["tokens"]), int(size["distinct"])
     ends = words.where(F.col("gram") == int(END)).select("n").first()
     starts = float(ends[0]) if ends else 1.0
-    table, least = _filter(counts)
+    place, parts = _parts(learned.where("region is not null").select("region", "bits"))
     grams, exact, frequent_from = _frequent(words)
-    model = spark.sparkContext.broadcast((table, grams, exact))
+    model = spark.sparkContext.broadcast((place, grams, exact))
 
     def middle(level: np.ndarray) -> np.ndarray:
         """The count a level stands for; 0 for none."""
@@ -191,22 +239,41 @@ def score_texts(
         high = np.maximum(low, np.ceil(BASE ** level.astype(float) - 1e-6) - 1)
         return np.where(level > 0, np.sqrt(low * high), 0.0)
 
+    def levelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Chunks with the n-grams of their group and the levels of those."""
+        held: list[tuple] = []
+        waiting = 0
+
+        def group() -> Iterator[tuple]:
+            seen = np.unique(np.concatenate([own for *_, own in held]))
+            level = levels_in(model.value[0], parts, seen)
+            return ((batch, seen, level) for batch, _ in held)
+
+        for batch in chunks(batches, text_col):
+            tokens, before, _ = _tokens(batch, text_col)
+            held.append((batch, np.unique(np.concatenate([tokens, joined(before, tokens)]))))
+            waiting += len(tokens)
+            if waiting > GROUP_TOKENS:
+                yield from group()
+                held, waiting = [], 0
+        if held:
+            yield from group()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, grams, exact = model.value
+        _, grams, exact = model.value
         row = TaskContext.get().partitionId() << 33
-        for batch in chunks(batches, text_col):
+        for batch, seen, level in levelled(batches):
             tokens, before, first = _tokens(batch, text_col)
             distinct, at = np.unique(tokens, return_inverse=True)
             found = np.minimum(np.searchsorted(grams, distinct), max(len(grams) - 1, 0))
             frequent = grams[found] == distinct if len(grams) else np.zeros(len(distinct), dtype=bool)
             count = np.where(frequent, exact[found], 0) if len(grams) else np.zeros(len(distinct))
-            rough = middle(levels_in(table, distinct))
+            rough = middle(level[np.searchsorted(seen, distinct)])
             single = (rough + 1) / (n + v + 1)
             at_before = np.zeros_like(at)
             at_before[1:] = at[:-1]
             context = np.where(before == START, starts, rough[at_before])
-            level = levels_in(table, joined(before, tokens))
-            pair = np.where(level > 0, middle(level + least - 1), 0.0)
+            pair = middle(level[np.searchsorted(seen, joined(before, tokens))])
             share = np.minimum(pair / np.maximum(context, 1.0), 1.0)
             score = np.log10(pair_weight * share + (1 - pair_weight) * single[at])
             rare = np.flatnonzero(~frequent[at])

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rankkit.llm import jobs
+from rankkit.llm import jobs, language_model
 from rankkit.llm.decontamination import benchmark_hits
 from rankkit.llm.language_id import build_model, count_phrases, identify_language
 from rankkit.llm.language_model import score_texts
@@ -132,6 +132,15 @@ def test_base_score_is_exact_and_pairs_help(spark):
     assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
 
 
+def test_filter_grows_with_its_entries():
+    rng = np.random.default_rng(1)
+    for n in (1000, 1_000_000):
+        grams = np.unique(rng.integers(0, 1 << 52, n, dtype=np.uint64))
+        regions, (bits,) = language_model.region_filters(grams, np.ones(len(grams), np.int64))
+        assert list(regions) == [0]
+        assert 0.2 < np.unpackbits(bits.view(np.uint8)).mean() < 0.35
+
+
 def test_scoring_without_training_text(spark):
     found = score_texts(frame(spark, documents(1, 2)), spark.createDataFrame([], SCHEMA)).collect()
     assert {r["n_known"] for r in found} == {0} and all(r["base_score"] == 0 for r in found)
