@@ -117,9 +117,6 @@ def _model(training: DataFrame, text_col: str) -> DataFrame:
 
     def rows(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
         summed = {size: _summed(parts) for size, parts in held.items() if parts}
-        if 2 in summed:
-            grams, counts = summed[2]
-            summed[2] = grams[counts > 1], counts[counts > 1]
         regions, filters = region_filters(*(np.concatenate(x) for x in zip(*summed.values())))
         words, counts = summed.get(1, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
         for columns in (

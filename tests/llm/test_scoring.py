@@ -1,5 +1,6 @@
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -132,6 +133,45 @@ def test_base_score_is_exact_and_pairs_help(spark):
     assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
 
 
+def model_score(tokens, words, pairs):
+    """Score of a text's tokens by counts that are put on the log scale."""
+
+    def rough(count):
+        level = math.floor(math.log(count, 1.5) + 1e-9) + 1 if count else 0
+        low = math.ceil(1.5 ** (level - 1) - 1e-6)
+        return math.sqrt(low * max(low, math.ceil(1.5**level - 1e-6) - 1)) if level else 0.0
+
+    total, before = 0.0, "start"
+    for t in tokens:
+        context = words[None] if before == "start" else rough(words.get(before, 0))
+        share = min(rough(pairs.get((before, t), 0)) / max(context, 1.0), 1.0)
+        total += math.log10(0.1 * share + 0.9 * (rough(words.get(t, 0)) + 1) / (sum(words.values()) + len(words) + 1))
+        before = t
+    return total
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 26, 1 << 10])
+def test_scores_use_every_pair_and_every_part_of_the_filter(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
+    rows = documents(9, families=30)
+    tokens = {r[0]: [*words_of(r[1]), None] for r in rows}
+    train = [r for r in rows if r[0] % 5]
+    words, pairs = Counter(), Counter()
+    for r in train:
+        own = tokens[r[0]]
+        words.update(own)
+        pairs.update(zip(["start", *own], own))
+    assert sum(n == 1 for n in pairs.values()) > 1000
+    found = score_texts(frame(spark, rows), frame(spark, train)).collect()
+
+    def error(pairs):
+        return sum(abs(r["score"] - model_score(tokens[r["doc_id"]], words, pairs)) for r in found) / sum(r["n_tokens"] for r in found)
+
+    # False hits of the filter put a few counts one level too high.
+    assert len(found) == len(rows) and error(pairs) < 0.001
+    assert error({p: n for p, n in pairs.items() if n > 1}) > 0.005
+
+
 def test_filter_grows_with_its_entries():
     rng = np.random.default_rng(1)
     for n in (1000, 1_000_000):
