@@ -111,15 +111,18 @@ def count_phrases(model: Model, raw: np.ndarray, offsets: np.ndarray) -> np.ndar
 
 
 def language_samples(labelled: DataFrame, lang_col: str, text_col: str, sample_bytes: int, texts: int) -> dict:
-    """Up to ``sample_bytes`` of text by language, from ``texts`` of its texts each."""
-    by_hash = Window.partitionBy("lang").orderBy("draw", "text")
-    rows = (
+    """Up to ``sample_bytes`` of text by language, from ``texts`` of its texts each.
+
+    Copies of a text count once."""
+    drawn = (
         labelled.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, sample_bytes).alias("text"))
         .where("lang is not null and length(text) > 0")
         .withColumn("draw", F.xxhash64("text"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= texts)
     )
+    # Only hashes are made distinct; texts move once it is known which are wanted.
+    by_hash = Window.partitionBy("lang").orderBy("draw")
+    places = drawn.select("lang", "draw").distinct().withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts)
+    rows = drawn.join(F.broadcast(places), ["lang", "draw"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
     found: dict = {}
     for row in rows.select("lang", "text", "place").orderBy("lang", "place").toLocalIterator():
         found.setdefault(row["lang"], []).append(row["text"].encode())

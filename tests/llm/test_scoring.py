@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankkit.llm import jobs, language_model
 from rankkit.llm.decontamination import benchmark_hits
-from rankkit.llm.language_id import build_model, count_phrases, identify_language
+from rankkit.llm.language_id import build_model, count_phrases, identify_language, language_samples
 from rankkit.llm.language_model import score_texts
 from rankkit.llm.line_quality import score_quality
 from rankkit.llm.mixing import mix_sources, source_targets
@@ -213,6 +213,14 @@ def test_held_out_accuracy(spark, small_dir):
     assert sum(pairs) / len(pairs) > 0.95
 
 
+def test_samples_hold_different_texts(spark):
+    texts = [f"text number {i}" for i in range(5)]
+    labelled = spark.createDataFrame([("en", t) for t in texts * 50] + [("de", "ein text")], "lang string, text string")
+    samples = language_samples(labelled, "lang", "text", 24_000, 40)
+    assert all(samples["en"].count(t.encode()) == 1 for t in texts)
+    assert samples["de"] == b"ein text"
+
+
 def test_odd_texts_are_judged(spark):
     rows = documents(8, 3)
     docs = frame(spark, rows)
