@@ -4,7 +4,7 @@ Targets come from capped water-filling: a source whose share would need more
 than the allowed number of epochs stops there, and what is left over goes to the
 others by weight.  Documents are then drawn by a seeded hash: everyone gets the
 whole epochs, and as many as fit get one more.  All steps are DataFrame
-functions.
+functions; documents that do not fit are passed over until no other fits.
 """
 
 from __future__ import annotations
@@ -50,6 +50,34 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, max_epo
     )
 
 
+def _take_what_fits(rows: DataFrame, room: DataFrame) -> DataFrame:
+    """Set ``more`` for further documents, in drawn order, up to the ``room`` of
+    their source (s).  Those larger than the room are passed over.
+
+    ``place_size`` is the size of all rows that share a place in the order."""
+    place = Window.partitionBy("source", "lane", "draw", "id", "size")
+    placed = rows.withColumn("place_size", F.sum("size").over(place)).join(
+        F.broadcast(room), F.col("source").eqNullSafe(F.col("s"))
+    ).drop("s")
+    fits = ~F.col("more") & (F.col("place_size") <= F.col("room"))
+    placed = placed.withColumn("fitting", F.when(fits, F.col("size")).otherwise(0))
+    # Running sums inside lanes of a source and over its lanes: no source, however
+    # large, is ordered in one task.
+    earlier = Window.partitionBy("l_source").orderBy("l").rowsBetween(Window.unboundedPreceding, -1)
+    lanes = (
+        placed.groupBy(F.col("source").alias("l_source"), F.col("lane").alias("l")).agg(F.sum("fitting").alias("lane_size"))
+        .withColumn("offset", F.coalesce(F.sum("lane_size").over(earlier), F.lit(0)))
+        .drop("lane_size")
+    )
+    upto = F.col("offset") + F.sum("fitting").over(Window.partitionBy("source", "lane").orderBy("draw", "id", "size"))
+    return (
+        placed.join(lanes, F.col("source").eqNullSafe(F.col("l_source")) & (F.col("lane") == F.col("l")))
+        .withColumn("upto", upto)
+        .withColumn("more", F.col("more") | (fits & (F.col("upto") <= F.col("room"))))
+        .select("id", "source", "size", "draw", "lane", "more", "place_size")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -66,8 +94,7 @@ def mix_sources(
     a row for each row: the id, ``size``, ``source_size``, ``target`` (of its
     source), ``copies`` and ``taken`` (size times copies).  Within a source, all
     documents get the whole part of target / source_size; in a seeded order of
-    ids, as many as fit get one more, and the largest that still fits then fills
-    the gap.  Null sources are one source.  Null and empty texts have size 0.
+    ids, those that fit get one more, until no other fits.  Null sources are one source.  Null and empty texts have size 0.
     Rows that repeat an id and a text share one place in the order."""
     rows = written(
         docs.select(
@@ -78,42 +105,26 @@ def mix_sources(
         ).withColumn("lane", F.pmod("draw", F.lit(LANES))),
         "mix-sizes",
     )
-    # Running sums inside lanes of a source and over its lanes: no source, however
-    # large, is ordered in one task.
-    lanes = rows.groupBy("source", "lane").agg(F.sum("size").alias("lane_size"))
     targets = written(
         source_targets(
-            lanes.groupBy("source").agg(F.sum("lane_size").alias("source_size")), list(weights), share, max_epochs
+            rows.groupBy("source").agg(F.sum("size").alias("source_size")), list(weights), share, max_epochs
         ),
         "mix-targets",
     )
-    earlier = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    lanes = lanes.withColumn("offset", F.coalesce(F.sum("lane_size").over(earlier), F.lit(0))).join(
-        targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))
-    ).drop("s", "lane_size")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    lanes = lanes.withColumn("whole", whole).withColumn("extra", F.col("target") - F.col("whole") * F.col("source_size"))
-    inside = Window.partitionBy("source", "lane").orderBy("draw", "id", "size")
-    upto = F.col("offset") + F.sum("size").over(inside)
-    drawn = written(
-        rows.join(lanes.select(F.col("source").alias("s"), F.col("lane").alias("l"), "offset", "source_size", "target", "whole", "extra"),
-                  F.col("source").eqNullSafe(F.col("s")) & (F.col("lane") == F.col("l")))
-        .drop("s", "l")
-        .withColumn("more", upto <= F.col("extra"))
-        .drop("offset"),
-        "mix-drawn",
-    )
-    gap = drawn.groupBy("source").agg(
-        (F.max("extra") - F.coalesce(F.sum(F.when(F.col("more"), F.col("size"))), F.lit(0))).alias("gap")
-    ).select(F.col("source").alias("s"), "gap")
-    fill = (
-        drawn.where("not more and size > 0").groupBy("source", "size").agg(F.min("id").alias("id"))
-        .join(gap, F.col("source").eqNullSafe(F.col("s"))).where("size <= gap")
-        .groupBy("source").agg(F.max(F.struct("size", "id")).alias("f"))
-        .select(F.col("source").alias("s"), F.col("f.id").alias("fill_id"), F.col("f.size").alias("fill_size"))
-    )
-    fills = F.coalesce((F.col("id") == F.col("fill_id")) & (F.col("size") == F.col("fill_size")) & ~F.col("more"), F.lit(False))
-    copies = (F.col("whole") + (F.col("more") | fills).cast("long")).cast("long")
-    return drawn.join(fill, F.col("source").eqNullSafe(F.col("s")), "left").select(
+    targets = targets.withColumn("whole", whole)
+    room = targets.select(F.col("source").alias("s"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("room"))
+    drawn = written(_take_what_fits(rows.withColumn("more", F.lit(False)), room), "mix-drawn")
+    while True:
+        used = drawn.where("more").groupBy(F.col("source").alias("u")).agg(F.sum("size").alias("used"))
+        left = room.join(used, F.col("s").eqNullSafe(F.col("u")), "left").select(
+            "s", (F.col("room") - F.coalesce("used", F.lit(0))).alias("room")
+        )
+        fitting = drawn.where("not more and place_size > 0").join(F.broadcast(left), F.col("source").eqNullSafe(F.col("s")))
+        if fitting.where("place_size <= room").isEmpty():
+            break
+        drawn = written(_take_what_fits(drawn.drop("place_size"), left), "mix-drawn")
+    copies = (F.col("whole") + F.col("more").cast("long")).cast("long")
+    return drawn.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )

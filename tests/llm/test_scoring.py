@@ -116,6 +116,18 @@ def test_mix_meets_targets(spark):
     assert all(r["size"] == size[r["doc_id"]] and r["taken"] == r["copies"] * r["size"] <= 2 * r["size"] for r in found)
 
 
+def test_mix_passes_over_long_documents(spark):
+    sizes = [*range(1, 60), 3000, 2900, 2800]
+    rows = [(i, "x " * n, "en", "s", None, 1, 2) for i, n in enumerate(sizes)]
+    rows += [(rows[20][0], rows[20][1], *rows[20][2:])] * 2
+    for seed in range(4):
+        found = mix_sources(frame(spark, rows), share=1.2, seed=seed).collect()
+        gap = found[0]["target"] - sum(r["taken"] for r in found)
+        assert len(found) == len(rows) and gap >= 0
+        once = [r["size"] * (3 if r["doc_id"] == 20 else 1) for r in found if r["copies"] == 1]
+        assert all(n > gap for n in once)
+
+
 def test_base_score_is_exact_and_pairs_help(spark):
     rows = documents(7, families=30)
     train = [r for r in rows if r[0] % 5]
