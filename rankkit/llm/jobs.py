@@ -15,6 +15,7 @@ from rankkit.llm import (
     line_quality,
     mixing,
     ngram_join,
+    packing,
     substring_dedup,
     token_counts,
     url_filter,
@@ -124,3 +125,11 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = language_id.identify_language(docs, docs.where(~held_out(F.col("doc_id"), 4)).select("text", "lang"))
     return found.withColumn("held_out", held_out(F.col("doc_id"), 4)).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    pieces = packing.pack_documents(table(spark, data_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -9,8 +9,9 @@ anyone can check that row alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from rankkit.llm.numbering import numbered
 from rankkit.llm.storage import written
 
 DIGEST_BYTES = 32
@@ -35,32 +36,6 @@ def _hex(digests: Column) -> Column:
     return F.lower(F.hex(digests))
 
 
-def _numbered(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
-    """Add to each row its tree's number (``tree``), its place there from 0 (``pos``)
-    and the tree's ``size``.  Trees are numbered in their own order, null first.
-
-    Rows are dealt to tasks by ranges of (tree, order), so a tree of any size is
-    sorted by many tasks; only one row per tree and task is summed up again."""
-    by = [F.col(c).asc_nulls_first() for c in (tree, *order)]
-    dealt = rows.repartitionByRange(*by).sortWithinPartitions(*by)
-    dealt = written(dealt.withColumn("at", F.monotonically_increasing_id()), "manifest-order")
-    dealt = dealt.withColumn("part", F.shiftright("at", 33))
-    spans = dealt.groupBy(F.col("part").alias("p"), F.col(tree).alias("t")).agg(
-        F.min("at").alias("first"), F.count("*").alias("n")
-    )
-    same = Window.partitionBy("t")
-    earlier = same.orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select(
-        "p", "t",
-        F.min("first").over(same).alias("tree"),
-        F.sum("n").over(same).alias("size"),
-        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
-    )
-    found = dealt.join(spans, (F.col("part") == F.col("p")) & F.col(tree).eqNullSafe(F.col("t")))
-    kept = [c for c in rows.columns if c != tree]
-    return found.select("tree", (F.col("at") + F.col("shift")).alias("pos"), "size", *kept)
-
-
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     """Add each node's ``slot`` in its run and the digests of the others, in order."""
     slot = F.col("pos") % fanout
@@ -137,11 +112,11 @@ def merkle_manifest(
         ),
         "manifest-leaves",
     )
-    placed = written(_numbered(rows, "source", ["id", "hash"]), "manifest-places")
+    placed = written(numbered(rows, "source", ["id", "hash"]).withColumnRenamed("group_id", "tree"), "manifest-places")
     levels, subroots = _grow(placed.select("tree", "pos", "size", "hash"), fanout)
 
-    over = _numbered(subroots.select(F.lit(0).alias("all"), F.col("tree").alias("source_tree"), "hash"), "all", ["source_tree"])
-    over = written(over, "manifest-sources")
+    over = numbered(subroots.select(F.lit(0).alias("all"), F.col("tree").alias("source_tree"), "hash"), "all", ["source_tree"])
+    over = written(over.withColumnRenamed("group_id", "tree"), "manifest-sources")
     upper, root = _grow(over.select("tree", "pos", "size", "hash"), fanout)
     top = root.select("tree", F.array().cast(_PROOF).alias("proof"), F.col("hash").alias("root"))
     source_proofs = _prove(upper, top, fanout)
