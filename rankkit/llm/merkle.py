@@ -15,6 +15,7 @@ from rankkit.llm.numbering import numbered
 from rankkit.llm.storage import written
 
 DIGEST_BYTES = 32
+NODE = ["tree", "pos", "size", "hash"]
 _PROOF = "array<struct<slot:int,siblings:binary>>"
 
 
@@ -37,7 +38,10 @@ def _hex(digests: Column) -> Column:
 
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
-    """Add each node's ``slot`` in its run and the digests of the others, in order."""
+    """Add each node's ``slot`` in its run and the digests of the others, in order.
+
+    Further columns of the nodes stay with them."""
+    more = [c for c in nodes.columns if c not in NODE]
     slot = F.col("pos") % fanout
     sent = nodes.select(
         "tree", "pos", "size", "hash", F.explode(F.sequence(F.lit(1), F.lit(fanout - 1))).alias("by")
@@ -50,9 +54,8 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     sent = sent.where("to_pos < size").drop("size")
     met = nodes.join(sent, (F.col("tree") == F.col("to_tree")) & (F.col("pos") == F.col("to_pos")), "left")
     in_order = F.transform(F.array_sort(F.collect_list("sibling")), lambda s: F.hex(s["hash"]))
-    return met.groupBy("tree", "pos", "size", "hash").agg(F.unhex(F.array_join(in_order, "")).alias("siblings")).select(
-        "tree", "pos", "size", "hash", slot.cast("int").alias("slot"), "siblings"
-    )
+    siblings = F.unhex(F.array_join(in_order, "")).alias("siblings")
+    return met.groupBy(*NODE).agg(siblings, *(F.first(c).alias(c) for c in more)).withColumn("slot", slot.cast("int"))
 
 
 def _grow(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
@@ -60,7 +63,7 @@ def _grow(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
     levels, roots = [], nodes.where("size = 1").select("tree", "hash")
     largest = nodes.agg(F.max("size")).first()[0] or 0
     while largest > 1:
-        level = written(_with_siblings(nodes.where("size > 1").select("tree", "pos", "size", "hash"), fanout), "manifest-level")
+        level = written(_with_siblings(nodes.where("size > 1"), fanout), "manifest-level")
         levels.append(level)
         nodes = level.where("slot = 0").select(
             "tree",
@@ -73,19 +76,23 @@ def _grow(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
     return levels, written(roots, "manifest-roots")
 
 
+def _climb(level: DataFrame, parents: DataFrame, fanout: int) -> DataFrame:
+    """The proofs of a level's nodes, given their parents' (tree, pos, proof and more)."""
+    parents = parents.withColumnsRenamed({"tree": "t", "pos": "p", "proof": "rest"})
+    met = level.join(parents, (F.col("tree") == F.col("t")) & ((F.col("pos") / fanout).cast("long") == F.col("p")))
+    proof = F.concat(F.array(F.struct("slot", "siblings")), "rest").cast(_PROOF)
+    return met.withColumn("proof", proof).drop("t", "p", "rest", "size", "hash", "slot", "siblings")
+
+
 def _prove(levels: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
-    """Every leaf's proof, given each root's own in ``tops`` (tree, proof and more)."""
-    more = [c for c in tops.columns if c not in ("tree", "proof")]
-    above = tops.select("tree", F.lit(0).cast("long").alias("pos"), "proof", *more)
+    """The proofs of the lowest level's nodes and of lower trees' roots, given each
+    root's own in ``tops`` (tree, proof and more)."""
+    above = tops.withColumn("pos", F.lit(0).cast("long"))
     for level in reversed(levels):
-        # A tree enters at the level below its root; its root's proof waits in above.
-        parents = above.select(F.col("tree").alias("t"), F.col("pos").alias("p"), F.col("proof").alias("rest"), *more)
-        here = level.join(
-            parents, (F.col("tree") == F.col("t")) & ((F.col("pos") / fanout).cast("long") == F.col("p"))
-        ).select("tree", "pos", F.concat(F.array(F.struct("slot", "siblings")), "rest").cast(_PROOF).alias("proof"), *more)
+        # A tree enters at the level below its root; until then its root waits in above.
         taller = level.select(F.col("tree").alias("t")).where("pos = 0")
-        lower = above.where("pos = 0").join(taller, F.col("tree") == F.col("t"), "left_anti")
-        above = here.unionByName(lower)
+        waiting = above.where("pos = 0").join(taller, F.col("tree") == F.col("t"), "left_anti")
+        above = _climb(level, above, fanout).unionByName(waiting)
     return above
 
 
@@ -113,11 +120,11 @@ def merkle_manifest(
         "manifest-leaves",
     )
     placed = written(numbered(rows, "source", ["id", "hash"]).withColumnRenamed("group_id", "tree"), "manifest-places")
-    levels, subroots = _grow(placed.select("tree", "pos", "size", "hash"), fanout)
+    levels, subroots = _grow(placed.select(*NODE, "row"), fanout)
 
     over = numbered(subroots.select(F.lit(0).alias("all"), F.col("tree").alias("source_tree"), "hash"), "all", ["source_tree"])
     over = written(over.withColumnRenamed("group_id", "tree"), "manifest-sources")
-    upper, root = _grow(over.select("tree", "pos", "size", "hash"), fanout)
+    upper, root = _grow(over.select(*NODE), fanout)
     top = root.select("tree", F.array().cast(_PROOF).alias("proof"), F.col("hash").alias("root"))
     source_proofs = _prove(upper, top, fanout)
     tops = written(
@@ -126,9 +133,11 @@ def merkle_manifest(
         .select("tree", "proof", "subroot", "root"),
         "manifest-tops",
     )
-    return placed.select("tree", "pos", "row").join(_prove(levels, tops, fanout), ["tree", "pos"]).select(
-        "row", _hex(F.col("subroot")).alias("subroot"), _hex(F.col("root")).alias("root"), "proof"
-    )
+    # Rows stay with their leaves, so that no whole proof is shuffled.
+    proved = placed.where("size = 1").select("tree", "row").join(tops, "tree")
+    if levels:
+        proved = _climb(levels[0], _prove(levels[1:], tops, fanout), fanout).drop("pos").unionByName(proved)
+    return proved.select("row", _hex(F.col("subroot")).alias("subroot"), _hex(F.col("root")).alias("root"), "proof")
 
 
 def proof_digest(proof: Column) -> Column:

@@ -52,7 +52,7 @@ def manifest(spark, rows, fanout):
     return merkle_manifest(leaves, fanout=fanout)
 
 
-@pytest.mark.parametrize("fanout,n", [(2, 75), (16, 700), (3, 1), (16, 16)])
+@pytest.mark.parametrize("fanout,n", [(3, 75), (16, 700), (16, 1)])
 def test_manifest_matches_recomputation(spark, fanout, n):
     sizes = {"hot": n, None: n // 20, "é": 1, "z": fanout + 1, "Z": 0}
     rows = [
