@@ -28,11 +28,13 @@ def pca_project(vectors: DataFrame, k: int = 50, zero_tol: float = 1e-12) -> Dat
     """
     spark = vectors.sparkSession
     vec = vectors.select("id", array_to_vector("features").alias("v"))
-    dim = vectors.select(F.max(F.size("features"))).first()[0]
+    n, dim = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
     if dim is None:
         return spark.createDataFrame([], "id bigint, components array<double>")
     if k > dim:
         raise ValueError(f"k={k} exceeds the vector dimension {dim}")
+    if n == 1:
+        return vectors.select("id", F.array_repeat(F.lit(0.0), k).alias("components"))
     model = PCA(k=k, inputCol="v", outputCol="_pc").fit(vec)
     directions = model.pc.toArray().copy()
     variance = model.explainedVariance.toArray()

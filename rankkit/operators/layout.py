@@ -1,32 +1,24 @@
-"""Two-dimensional maps of vectors, laid out by Spark jobs over a neighbour graph.
-
-Both layouts start from a k-nearest-neighbour graph (``knn_graph`` or
-``approx_knn_graph``), turn its distances into symmetric edge weights, and
-then run the same force-directed loop from the first two principal
-components:
-
-* each epoch joins the current coordinates onto the weighted edges
-  (attraction) and onto negative partners drawn by a seeded hash of
-  (epoch, id, draw) (repulsion), sums the forces per id with a partial
-  aggregate, and moves every point; the step shrinks linearly to zero;
-* coordinates are written to the shared work folder every few epochs and
-  read back, so plans stay short and a lost executor recomputes at most a
-  few epochs.
-
-UMAP-style weights (McInnes et al., 2018): for each id, with rho its nearest
-distance, sigma is found by bisection so that sum exp(-(d - rho) / sigma)
-equals log2(k); the directed weights a and b of a pair combine as
-a + b - ab, and the output kernel 1 / (1 + a d^2b) has (a, b) fitted to
-``min_dist``.  t-SNE-style weights (van der Maaten, 2014): conditional
-Gaussian affinities over 3 x perplexity neighbours, with a per-id precision
-found by bisection so the entropy equals log(perplexity), averaged over both
-directions; the output kernel is Student-t (a = b = 1) with early
-exaggeration.  Neither reproduces a library's coordinates; both keep
-neighbours together and separate clusters.
+"""Two-dimensional maps of vectors: UMAP and t-SNE as Spark jobs.
+
+Both start from a nearest-neighbour graph, turn its distances into symmetric edge
+weights and lower a loss: neighbours pull each other closer, and all points push each
+other apart.  Points are dealt to blocks that lie together on the plane.  Each round,
+every block moves its own points by many gradient steps while the rest stands still.
+Points of other blocks act through the cells of a grid, as their number and centre, so
+a task never needs more than its block, its edges and a table of bounded size.
+
+UMAP weights (McInnes et al., 2018): for each point, with r its nearest distance, s is
+found by bisection so that the sum of exp(-(d - r) / s) equals log2(k); the two
+directions a and b of a pair join to a + b - ab.  t-SNE weights (van der Maaten, 2014):
+Gaussian affinities whose width gives them the wanted perplexity, averaged over both
+directions.  Coordinates are written after every round, so a lost executor costs one
+round at most.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,34 +27,43 @@ from pyspark.sql import types as T
 
 from rankkit.config import written
 from rankkit.operators.embedding import pca_project
-from rankkit.operators.split import hash_positions
 
 _WEIGHTS = T.ArrayType(T.DoubleType())
+#: Cells along each side of the grid.
+SIDE = 64
+#: Standard deviation of the starting layout's first axis.
+SPREAD = 3.0
+
+
+@dataclass(frozen=True)
+class FuzzyCurve:
+    """Neighbours at squared distance d are alike by 1 / (1 + a d^b)."""
+
+    a: float
+    b: float
+    normalised = False
+
+    def pull(self, d: np.ndarray) -> np.ndarray:
+        return 2 * self.a * self.b * d ** (self.b - 1) / (1 + self.a * d**self.b)
+
+    def push(self, d: np.ndarray) -> np.ndarray:
+        return 2 * self.b / (d * (1 + self.a * d**self.b))
+
+
+class StudentCurve:
+    """Neighbours at squared distance d are alike by 1 / (1 + d), as a share of all."""
+
+    normalised = True
 
+    def pull(self, d: np.ndarray) -> np.ndarray:
+        return 4 / (1 + d)
 
-def fit_kernel(min_dist: float, spread: float = 1.0) -> tuple[float, float]:
-    """(a, b) so that 1 / (1 + a x^(2b)) follows 1 below ``min_dist`` and
-    exp(-(x - min_dist) / spread) above it, by least squares on a grid."""
-    x = np.linspace(0, 3 * spread, 300)
-    target = np.where(x < min_dist, 1.0, np.exp(-(x - min_dist) / spread))
-    best, best_err = (1.0, 1.0), np.inf
-    for a_grid, b_grid in (
-        (np.logspace(-3, 2, 250), np.linspace(0.2, 3.0, 250)),
-    ):
-        a, b = np.meshgrid(a_grid, b_grid, indexing="ij")
-        curve = 1.0 / (1.0 + a[..., None] * x[None, None, :] ** (2 * b[..., None]))
-        err = ((curve - target) ** 2).sum(-1)
-        i, j = np.unravel_index(np.argmin(err), err.shape)
-        if err[i, j] < best_err:
-            best, best_err = (float(a_grid[i]), float(b_grid[j])), err[i, j]
-    a0, b0 = best
-    a_grid = a0 * np.linspace(0.9, 1.1, 201)
-    b_grid = b0 * np.linspace(0.95, 1.05, 201)
-    a, b = np.meshgrid(a_grid, b_grid, indexing="ij")
-    curve = 1.0 / (1.0 + a[..., None] * x[None, None, :] ** (2 * b[..., None]))
-    err = ((curve - target) ** 2).sum(-1)
-    i, j = np.unravel_index(np.argmin(err), err.shape)
-    return float(a_grid[i]), float(b_grid[j])
+    def push(self, d: np.ndarray) -> np.ndarray:
+        return 4 / (1 + d) ** 2
+
+
+#: The curves of UMAP for a minimum distance, at spread 1.
+CURVES = {0.1: FuzzyCurve(1.577, 0.895), 1.0: FuzzyCurve(0.115, 1.929)}
 
 
 def _padded(rows: pd.Series) -> np.ndarray:
@@ -164,103 +165,140 @@ def tsne_edges(graph: DataFrame, perplexity: float) -> DataFrame:
     return _symmetric(_directed_edges(graph, _tsne_weights_udf(perplexity)), "mean")
 
 
-def _initial(vectors: DataFrame, seed: int) -> DataFrame:
-    """id, pos, x, y: first two principal components scaled to [-10, 10]."""
-    start = pca_project(vectors, 2).select(
-        "id", F.col("components")[0].alias("x"), F.col("components")[1].alias("y")
-    )
-    scale = start.agg(F.max(F.greatest(F.abs("x"), F.abs("y")))).scalar()
-    scaled = start.select(
-        "id",
-        F.coalesce(F.try_divide(F.col("x") * 10.0, scale), F.lit(0.0)).alias("x"),
-        F.coalesce(F.try_divide(F.col("y") * 10.0, scale), F.lit(0.0)).alias("y"),
-    )
-    positions = hash_positions(start.select(F.col("id").alias("user_id")), seed)
-    return scaled.join(positions.withColumnRenamed("user_id", "id"), "id")
+def _initial(vectors: DataFrame) -> DataFrame:
+    """id, x, y: the first two principal components; equal points are set apart a little."""
+    start = pca_project(vectors, 2).select("id", F.col("components")[0].alias("x"), F.col("components")[1].alias("y"))
+    unit = start.agg(F.stddev_pop("x")).first()[0] or 1.0
 
+    def spread(axis: str) -> F.Column:
+        noise = F.xxhash64(F.lit(axis), "id") / float(2**63) * 1e-3
+        return (F.col(axis) / unit * SPREAD + noise).alias(axis)
 
-def _clip(c):
-    return F.greatest(F.lit(-4.0), F.least(F.lit(4.0), c))
+    return start.select("id", spread("x"), spread("y"))
 
 
-def force_layout(
-    vectors: DataFrame,
-    edges: DataFrame,
-    a: float,
-    b: float,
-    n_epochs: int = 100,
-    negative_rate: int = 5,
-    learning_rate: float = 1.0,
-    exaggeration: float = 1.0,
-    exaggeration_epochs: int = 0,
-    seed: int = 42,
-    write_every: int = 2,
-) -> DataFrame:
-    """id, x, y after ``n_epochs`` of attraction along edges and sampled repulsion.
-
-    Per epoch the attracting rows (one per edge) and repelling rows (one per
-    draw) form one force table that is summed per id in a single aggregate.
-    """
-    coords = written(_initial(vectors, seed), "layout_start")
-    n = coords.count()
-    if n < 2:
-        return coords.select("id", "x", "y")
-    edges = written(edges, "layout_edges")
-    for epoch in range(n_epochs):
-        alpha = learning_rate * (1.0 - epoch / n_epochs)
-        pull = exaggeration if epoch < exaggeration_epochs else 1.0
-        ci = coords.select(F.col("id").alias("i"), F.col("x").alias("xi"), F.col("y").alias("yi"))
-        cj = coords.select(F.col("id").alias("j"), F.col("x").alias("xj"), F.col("y").alias("yj"))
-        dx, dy = F.col("xi") - F.col("xj"), F.col("yi") - F.col("yj")
-        d2 = dx * dx + dy * dy
-        attract = F.when(
-            d2 > 0,
-            F.lit(-2.0 * a * b * pull) * F.pow(d2, b - 1.0) / (1.0 + a * F.pow(d2, b)) * F.col("w"),
-        ).otherwise(0.0)
-        pulls = edges.join(ci, "i").join(cj, "j").select(
-            F.col("i").alias("id"), _clip(attract * dx).alias("fx"), _clip(attract * dy).alias("fy")
-        )
-        draws = coords.select(
-            F.col("id").alias("i"), F.col("x").alias("xi"), F.col("y").alias("yi"),
-            F.explode(F.sequence(F.lit(1), F.lit(negative_rate))).alias("_t"),
-        ).select(
-            "i", "xi", "yi",
-            (F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "i", "_t"), F.lit(n)) + 1).alias("pos"),
-        )
-        others = coords.select("pos", F.col("id").alias("j"), F.col("x").alias("xj"), F.col("y").alias("yj"))
-        repel = F.lit(2.0 * b) / ((0.001 + d2) * (1.0 + a * F.pow(d2, b)))
-        pushes = draws.join(others, "pos").where(F.col("i") != F.col("j")).select(
-            F.col("i").alias("id"), _clip(repel * dx).alias("fx"), _clip(repel * dy).alias("fy")
-        )
-        forces = pulls.unionByName(pushes).groupBy("id").agg(
-            F.sum("fx").alias("fx"), F.sum("fy").alias("fy")
-        )
-        coords = coords.join(forces, "id", "left").select(
-            "id", "pos",
-            (F.col("x") + alpha * F.coalesce("fx", F.lit(0.0))).alias("x"),
-            (F.col("y") + alpha * F.coalesce("fy", F.lit(0.0))).alias("y"),
-        )
-        if (epoch + 1) % write_every == 0 or epoch + 1 == n_epochs:
-            coords = written(coords, "layout_coordinates")
-    return coords.select("id", "x", "y")
+def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.maximum((a[:, None, 0] - b[None, :, 0]) ** 2 + (a[:, None, 1] - b[None, :, 1]) ** 2, 1e-12)
 
 
-def umap_layout(
-    vectors: DataFrame, graph: DataFrame, min_dist: float = 0.1, n_epochs: int = 100, seed: int = 42
-) -> DataFrame:
-    """UMAP-style map from a neighbour graph (id, pos, neighbour, distance)."""
-    a, b = fit_kernel(min_dist)
-    return force_layout(vectors, umap_edges(graph), a, b, n_epochs=n_epochs, seed=seed)
+def _shift(xy: np.ndarray, to: np.ndarray, force: np.ndarray) -> np.ndarray:
+    """Sum of force times (own place - other place) over the others."""
+    return force.sum(1)[:, None] * xy - force @ to
+
+
+def _mover(curve: FuzzyCurve | StudentCurve, cells: pd.DataFrame, steps: int, rate: float, momentum: float, damping: float):
+    """The function that moves the points of one block."""
+
+    def move(points: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
+        xy, mass = points[["x", "y"]].to_numpy(), points["mass"].to_numpy()
+        number = pd.Index(points["id"])
+        row, inside = number.get_indexer(ends["i"]), ends["inside"].notna().to_numpy()
+        weight = np.zeros((len(xy), len(xy)))
+        weight[row[inside], number.get_indexer(ends["inside"][inside].astype("int64"))] = ends["w"][inside]
+        row, far = row[~inside], ends[~inside]
+        far_xy, far_weight = far[["x", "y"]].to_numpy(), far["w"].to_numpy()
+
+        # What the grid holds besides this block's points.
+        own = points.assign(n=1).groupby("cell")[["n", "mass", "x", "y"]].sum()
+        rest = cells.set_index("cell").sub(own, fill_value=0)
+        rest = rest[rest["n"] > 0.5]
+        there, n = rest[["x", "y"]].to_numpy() / rest[["n"]].to_numpy(), rest["n"].to_numpy()
+        among = mass[:, None] + mass[None, :]
+        np.fill_diagonal(among, 0.0)
+        against = mass[:, None] * n + rest["mass"].to_numpy()
+        between = n @ (1 / (1 + _squared(there, there))) @ n - n.sum() if curve.normalised else 0.0
+
+        now, speed = xy.copy(), np.zeros_like(xy)
+        for _ in range(steps):
+            near, out = _squared(now, now), _squared(now, there)
+            to_far = curve.pull(np.maximum(((now[row] - far_xy) ** 2).sum(1), 1e-12)) * far_weight
+            pull, push, push_out = weight * curve.pull(near), among * curve.push(near), against * curve.push(out)
+            if curve.normalised:
+                total = between + (1 / (1 + near)).sum() - len(now) + 2 * ((1 / (1 + out)) @ n).sum()
+                push, push_out = push / total, push_out / total
+            slope = _shift(now, now, pull - push) - _shift(now, there, push_out)
+            for axis in (0, 1):
+                slope[:, axis] += np.bincount(row, to_far * (now[row, axis] - far_xy[:, axis]), len(now))
+            stiffness = (pull + push).sum(1) + push_out.sum(1) + np.bincount(row, to_far, len(now))
+            speed = momentum * speed - rate * slope / np.maximum(stiffness, 1e-300)[:, None]
+            now = now + speed
+        now = xy + damping * (now - xy) if len(rest) else now
+        return pd.DataFrame({"id": points["id"], "x": now[:, 0], "y": now[:, 1], "mass": mass})
 
+    return move
 
-def tsne_layout(
-    vectors: DataFrame, graph: DataFrame, perplexity: float = 40.0, n_epochs: int = 100, seed: int = 42
+
+def _cells(points: DataFrame, turned: bool) -> DataFrame:
+    """Add each point's grid cell, numbered along rows or, if turned, along columns."""
+    low_x, high_x, low_y, high_y = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+
+    def place(axis: str, low: float, high: float) -> F.Column:
+        return F.least(F.floor((F.col(axis) - low) / max((high - low) / SIDE, 1e-300)), F.lit(SIDE - 1))
+
+    across, along = place("x", low_x, high_x), place("y", low_y, high_y)
+    if turned:
+        across, along = along, across
+    # Every other line runs back, so that cells in a row lie side by side.
+    along = F.when(across % 2 == 0, along).otherwise(SIDE - 1 - along)
+    return points.withColumn("cell", (across * SIDE + along).cast("int"))
+
+
+def descend(
+    points: DataFrame,
+    edges: DataFrame,
+    curve: FuzzyCurve | StudentCurve,
+    rounds: int,
+    steps: int,
+    rate: float,
+    momentum: float = 0.9,
+    block_rows: int = 1024,
+    damping: float = 0.7,
 ) -> DataFrame:
-    """t-SNE-style map from a neighbour graph of about 3 x perplexity neighbours."""
-    edges = tsne_edges(graph, perplexity)
-    mean_w = edges.agg(F.avg("w")).scalar()
-    scaled = edges.select("i", "j", (F.col("w") / mean_w).alias("w"))
-    return force_layout(
-        vectors, scaled, 1.0, 1.0, n_epochs=n_epochs, seed=seed,
-        exaggeration=4.0, exaggeration_epochs=n_epochs // 4,
-    )
+    """id, x, y after ``rounds`` rounds of ``steps`` gradient steps in every block.
+
+    ``points`` (id, x, y, mass) push each other apart by the sum of their masses;
+    ``edges`` (i, j, w) hold both directions.  A block has about ``block_rows`` points.
+    With several blocks, points go only the share ``damping`` of their way, as the
+    others move at the same time."""
+    spark = points.sparkSession
+    for turn in range(0 if points.isEmpty() else rounds):
+        placed = _cells(points, turn % 2 == 1)
+        cells = placed.groupBy("cell").agg(
+            F.count("*").alias("n"), *(F.sum(c).alias(c) for c in ("mass", "x", "y"))
+        ).orderBy("cell").toPandas()  # at most SIDE * SIDE rows
+        starts = pd.DataFrame({"cell": cells["cell"], "n": cells["n"], "start": cells["n"].cumsum() - cells["n"]})
+        starts = spark.createDataFrame(starts, "cell int, n long, start long")
+        block = F.floor((F.col("start") + F.pmod(F.xxhash64("id"), "n")) / block_rows).alias("block")
+        placed = placed.join(F.broadcast(starts), "cell").select("id", "x", "y", "mass", "cell", block)
+        one = placed.select(F.col("id").alias("i"), F.col("block").alias("home"))
+        other = placed.select(F.col("id").alias("j"), "x", "y", F.col("cell").alias("to_cell"), F.col("block").alias("to_block"))
+        inside = F.when(F.col("home") == F.col("to_block"), F.col("j"))
+        ends = (
+            edges.join(one, "i").join(other, "j")
+            .groupBy("home", "i", inside.alias("inside"), F.when(inside.isNull(), F.col("to_cell")).alias("to_cell"))
+            .agg(F.sum("w").alias("w"), *((F.sum(F.col("w") * F.col(c)) / F.sum("w")).alias(c) for c in ("x", "y")))
+        )
+        move = _mover(curve, cells.astype("float64"), steps, rate, momentum, damping)
+        moved = placed.groupBy("block").cogroup(ends.groupBy("home")).applyInPandas(move, points.schema)
+        points = written(moved, "layout")
+    return points.select("id", "x", "y")
+
+
+def umap_layout(vectors: DataFrame, graph: DataFrame, min_dist: float = 0.1, rounds: int = 8, steps: int = 30, **options) -> DataFrame:
+    """UMAP map (id, x, y) of vectors from their neighbour graph (id, pos, neighbour, distance).
+
+    Every point pushes as if each of its edges drew five random others."""
+    edges = written(umap_edges(graph).where("w > 0"), "layout_edges")
+    start = _initial(vectors)
+    degree = edges.groupBy(F.col("i").alias("id")).agg(F.sum("w").alias("degree"))
+    mass = F.coalesce("degree", F.lit(0.0)) * (5 / 4 / max(vectors.count(), 1))
+    points = written(start.join(degree, "id", "left").select("id", "x", "y", mass.alias("mass")), "layout")
+    return descend(points, edges, CURVES[min_dist], rounds, steps, rate=1.0, **options)
+
+
+def tsne_layout(vectors: DataFrame, graph: DataFrame, perplexity: float = 40.0, rounds: int = 16, steps: int = 30, **options) -> DataFrame:
+    """t-SNE map (id, x, y) of vectors from a graph of about 3 x perplexity neighbours."""
+    edges = written(tsne_edges(graph, perplexity), "layout_edges")
+    total = edges.agg(F.sum("w")).first()[0] or 1.0
+    points = written(_initial(vectors).withColumn("mass", F.lit(0.5)), "layout")
+    return descend(points, edges.withColumn("w", F.col("w") / total), StudentCurve(), rounds, steps, rate=2.0, **options)

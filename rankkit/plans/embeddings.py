@@ -17,7 +17,9 @@ from rankkit.plans.splitting import clean_table
 
 
 def _side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
-    return factor_vectors(spark, data_dir).where(F.col("side") == side).select("id", "features")
+    """The dumped vectors of one side, parsed once for all passes over them."""
+    vectors = factor_vectors(spark, data_dir).where(F.col("side") == side).select("id", "features")
+    return written(vectors, f"{side}_vectors")
 
 
 def factor_dump_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +54,22 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _item_components(spark: SparkSession, data_dir: str) -> DataFrame:
     comps = emb.pca_project(_side(spark, data_dir, "item"), 50)
-    return comps.select("id", F.col("components").alias("features"))
+    return written(comps.select("id", F.col("components").alias("features")), "item_components")
 
 
 def umap_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UMAP-style 2-D map of the movie components (200 neighbours, min_dist 1)."""
-    comps = _item_components(spark, data_dir).checkpoint(eager=True)
-    graph = nb.knn_graph(comps, 200)
-    return layout.umap_layout(comps, graph, min_dist=1.0, n_epochs=30)
+    """UMAP map of the dumped movie vectors (200 neighbours, minimum distance 1)."""
+    comps = _item_components(spark, data_dir)
+    return layout.umap_layout(comps, nb.knn_graph(comps, 200), min_dist=1.0)
+
+
+def user_umap_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UMAP map of the dumped user vectors, unreduced (100 neighbours, minimum distance 0.1)."""
+    users = _side(spark, data_dir, "user")
+    return layout.umap_layout(users, nb.knn_graph(users, 100), min_dist=0.1)
 
 
 def tsne_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """t-SNE-style 2-D map of the movie components (perplexity 40)."""
-    comps = _item_components(spark, data_dir).checkpoint(eager=True)
-    graph = nb.knn_graph(comps, 120)
-    return layout.tsne_layout(comps, graph, perplexity=40.0, n_epochs=30)
+    """t-SNE map of the dumped movie vectors (perplexity 40)."""
+    comps = _item_components(spark, data_dir)
+    return layout.tsne_layout(comps, nb.knn_graph(comps, 120), perplexity=40.0)
