@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from rankkit.llm.words import chunks
 #: How byte-level BPE vocabularies of this kind cut text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEWLINE = 0x0A
+#: Runs of white space that are too long for the pattern's backtracking.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -28,6 +31,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encode_text(encoding, text: str) -> list[int]:
+    """The tokens of a text, however long its runs of white space are.
+
+    The pattern takes such a run as one piece, but leaves its last character to a
+    word that follows."""
+    tokens, done = [], 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        tokens += encoding.encode_ordinary(text[done : gap.start()])
+        tokens += encoding._encode_single_piece(text[gap.start() : end])
+        done = end
+    return tokens + encoding.encode_ordinary(text[done:])
+
+
 def section_counts(raw: bytes, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and token count of each line, given the bytes of each token.
 
@@ -65,7 +82,7 @@ def count_section_tokens(
             found = []
             for text in batch.column(text_col).to_pylist():
                 text = text or ""
-                tokens = np.asarray(encoding.encode_ordinary(text), dtype=np.int64)
+                tokens = np.asarray(encode_text(encoding, text), dtype=np.int64)
                 found.append(section_counts(text.encode(), sizes[tokens]))
             per_row = np.array([len(f[0]) for f in found])
             start, end, count = (np.concatenate(x) for x in zip(*found))
