@@ -4,7 +4,9 @@ Targets come from capped water-filling: a source whose share would need more
 than the allowed number of epochs stops there, and what is left over goes to the
 others by weight.  Documents are then drawn by a seeded hash: everyone gets the
 whole epochs, and as many as fit get one more.  All steps are DataFrame
-functions; documents that do not fit are passed over until no other fits.
+functions; documents that do not fit are passed over until no other fits.  Where
+more than half of a source gets one more, the rest is drawn instead, so that one long
+document cannot leave a large gap.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ def _take_what_fits(rows: DataFrame, room: DataFrame) -> DataFrame:
     placed = rows.withColumn("place_size", F.sum("size").over(place)).join(
         F.broadcast(room), F.col("source").eqNullSafe(F.col("s"))
     ).drop("s")
-    fits = ~F.col("more") & (F.col("place_size") <= F.col("room"))
+    fits = ~F.col("more") & (F.col("room") > 0) & (F.col("place_size") <= F.col("room"))
     placed = placed.withColumn("fitting", F.when(fits, F.col("size")).otherwise(0))
     # Running sums inside lanes of a source and over its lanes: no source, however
     # large, is ordered in one task.
@@ -94,7 +96,9 @@ def mix_sources(
     a row for each row: the id, ``size``, ``source_size``, ``target`` (of its
     source), ``copies`` and ``taken`` (size times copies).  Within a source, all
     documents get the whole part of target / source_size; in a seeded order of
-    ids, those that fit get one more, until no other fits.  Null sources are one source.  Null and empty texts have size 0.
+    ids, those that fit get one more, until no other fits.  Past half of the source,
+    documents to leave out are drawn in the same way.  No document gets more than
+    ``max_epochs`` copies.  Null sources are one source.  Null and empty texts have size 0.
     Rows that repeat an id and a text share one place in the order."""
     rows = written(
         docs.select(
@@ -112,8 +116,10 @@ def mix_sources(
         "mix-targets",
     )
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumn("whole", whole)
-    room = targets.select(F.col("source").alias("s"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("room"))
+    targets = targets.withColumn("whole", whole).withColumn("room", F.col("target") - F.col("whole") * F.col("source_size"))
+    targets = targets.withColumn("inverse", 2 * F.col("room") > F.col("source_size"))
+    drawn_size = F.when(F.col("inverse"), F.col("source_size") - F.col("room")).otherwise(F.col("room"))
+    room = targets.select(F.col("source").alias("s"), drawn_size.alias("room"))
     drawn = written(_take_what_fits(rows.withColumn("more", F.lit(False)), room), "mix-drawn")
     while True:
         used = drawn.where("more").groupBy(F.col("source").alias("u")).agg(F.sum("size").alias("used"))
@@ -124,7 +130,7 @@ def mix_sources(
         if fitting.where("place_size <= room").isEmpty():
             break
         drawn = written(_take_what_fits(drawn.drop("place_size"), left), "mix-drawn")
-    copies = (F.col("whole") + F.col("more").cast("long")).cast("long")
+    copies = (F.col("whole") + (F.col("more") != F.col("inverse")).cast("long")).cast("long")
     return drawn.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
