@@ -21,7 +21,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rankkit.llm.components import connected_components
@@ -237,14 +237,12 @@ def _posts(docs: DataFrame, text_col: str, n: int, percent: int, levels, shared)
 
 
 def _fragments(
-    docs: DataFrame, id_col: str, text_col: str, n: int, levels, pairs: DataFrame, owners: DataFrame
+    docs: DataFrame, id_col: str, text_col: str, n: int, levels, pairs: DataFrame, owners: DataFrame, bits: int
 ) -> DataFrame:
     """The sets that occur in pairs (a, b), cut into fragments of the global order.
 
     Of equal sets, only the one of the row that ``owners`` (sig, owner) names is
-    sent.  Within a fragment, 32 bits name an n-gram: even between two texts of
-    20,000 words, a false match is a matter of one pair in a hundred, and it
-    counts only where the overlap is exactly one short."""
+    sent.  Within a fragment, ``bits`` (32 or 64) name an n-gram."""
     cuts = np.quantile(levels.value[levels.value > 0] if levels.value.any() else [0], np.arange(1, FRAGMENTS) / FRAGMENTS)
     members = owners.join(pairs.select(F.explode(F.array("a", "b")).alias("sig")), "sig", "left_semi")
     member = F.col("sig").bitwiseXOR(F.col("owner"))
@@ -261,13 +259,13 @@ def _fragments(
                 if in_bitmap(wanted.value, np.array([sig ^ int(owner)]).view(np.uint64))[0]:
                     seen.add(sig)
                     ordered, level = _ordered(grams, levels.value)
-                    parts = np.split(ordered.astype(np.uint32).view(np.int32), np.searchsorted(level, cuts))
+                    parts = np.split(ordered.astype(f"u{bits // 8}").view(f"i{bits // 8}"), np.searchsorted(level, cuts))
                     rows += [{"sig": sig, "n": len(grams), "fragment": i, "grams": part} for i, part in enumerate(parts) if len(part)]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    schema = pa.schema([("sig", pa.int64()), ("n", pa.int64()), ("fragment", pa.int32()), ("grams", pa.list_(pa.int32()))])
+    schema = pa.schema([("sig", pa.int64()), ("n", pa.int64()), ("fragment", pa.int32()), ("grams", pa.list_(pa.int32() if bits == 32 else pa.int64()))])
     rows = docs.select(F.col(text_col).alias("text"), F.xxhash64(id_col).alias("owner"))
-    return written(rows.mapInArrow(run, "sig long, n long, fragment int, grams array<int>"), "ngram-fragments")
+    return written(rows.mapInArrow(run, f"sig long, n long, fragment int, grams array<{'int' if bits == 32 else 'long'}>"), "ngram-fragments")
 
 
 def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percent: int) -> Column:
@@ -275,39 +273,25 @@ def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percen
     return F.least(n_a - place_a, n_b - place_b) * (100 + percent) >= (n_a + n_b) * percent
 
 
-def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those similar enough: overlaps are counted fragment
-    by fragment and summed.  A set that came twice gives equal parts, which count once."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) with their sets' sizes and ``excess``: how far the overlap is
+    above the least that links them, in units of 1 / (100 + percent) n-grams.
+
+    Overlaps are counted fragment by fragment and summed.  A set that came twice
+    gives equal parts, which count once."""
     left = fragments.select(F.col("sig").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("sig").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("grams").alias("grams_b"))
+    overlap = F.aggregate("parts", F.lit(0).cast("long"), lambda total, p: total + p["part"])
     return (
         pairs.join(left, "a")
         .join(right, ["b", "fragment"])
         .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("part"))
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.collect_set(F.struct("fragment", "part")).alias("parts"))
-        .withColumn("overlap", F.aggregate("parts", F.lit(0), lambda total, p: total + p["part"]))
-        .where(F.col("overlap") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("overlap")) * percent)
-        .select("a", "b")
+        .select("a", "b", "n_a", "n_b", (overlap * (100 + percent) - (F.col("n_a") + F.col("n_b")) * percent).alias("excess"))
     )
 
 
-def _between_components(posts: DataFrame) -> DataFrame:
-    """The posts of n-grams that texts of different components share.
-
-    A few posts of other n-grams may stay."""
-    roots = posts.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    table = bitmap(roots.where("low < high"), F.col("gram"), LOG_SHARED_BITS)
-    wanted = posts.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches):
-        for batch in batches:
-            grams = batch.column("gram").to_numpy().view(np.uint64)
-            yield batch.filter(pa.array(in_bitmap(wanted.value, grams)))
-
-    return posts.mapInArrow(run, posts.schema)
-
-
 def ngram_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -328,27 +312,36 @@ def ngram_components(
     texts = profile.where("block is null")
     owners = texts.where("n > 0").groupBy("sig").agg(F.min(F.xxhash64(id_col)).alias("owner"))
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame, bits: int) -> DataFrame:
         pairs = written(pairs, "ngram-pairs")
-        return written(_links(pairs, _fragments(docs, id_col, text_col, n, levels, pairs, owners), percent), "ngram-links")
+        fragments = _fragments(docs, id_col, text_col, n, levels, pairs, owners, bits)
+        return written(_overlaps(pairs, fragments, percent), "ngram-overlaps")
 
-    hubs = posts.groupBy("gram").agg(F.max(F.struct("typical", "sig", "n", "place")).alias("hub"))
+    same_gram = Window.partitionBy("gram")
+    hub = F.max(F.struct("typical", "sig", "n", "place")).over(same_gram)
     near_hub = (
-        posts.join(hubs, "gram")
+        posts.withColumn("hub", hub)
         .where((F.col("sig") != F.col("hub.sig")) & _may_link(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place"), percent))
         .select(F.least("sig", "hub.sig").alias("a"), F.greatest("sig", "hub.sig").alias("b"))
         .distinct()
     )
-    links = similar(near_hub)
+    # 32 bits of an n-gram settle all pairs but those within a few false matches of
+    # the threshold, which grow with both sizes; those are counted again in full.
+    near = compared(near_hub, 32)
+    doubt = (F.lit(4) + F.col("n_a") * F.col("n_b") / 2**30) * (100 + percent)
+    links = near.where(F.col("excess") >= doubt).select("a", "b")
+    unsure = near.where(F.abs("excess") < doubt).select("a", "b")
     roots = connected_components(links)
 
+    # Only n-grams that texts of different components share can add a link.
+    rooted_posts = posts.join(roots, posts["sig"] == roots["node"], "left").select(
+        "gram", "sig", "n", "place", F.coalesce("root", "sig").alias("root")
+    )
     posts = written(
-        posts.join(roots, posts["sig"] == roots["node"], "left").select(
-            "gram", "sig", "n", "place", F.coalesce("root", "sig").alias("root")
-        ),
-        "ngram-posts",
+        rooted_posts.withColumn("low", F.min("root").over(same_gram)).withColumn("high", F.max("root").over(same_gram))
+        .where("low < high").drop("low", "high"),
+        "ngram-open-posts",
     )
-    posts = written(_between_components(posts), "ngram-open-posts")
     # Texts of one length that hold the n-gram at one place are judged together.
     kinds = posts.groupBy("gram", "n", "place").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     other = kinds.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("n", "place", "low", "high")))
@@ -365,7 +358,8 @@ def ngram_components(
         .select(F.least("sig", "sig_b").alias("a"), F.greatest("sig", "sig_b").alias("b"))
         .distinct()
     )
-    roots = connected_components(links.unionByName(similar(across)))
+    exact = compared(across.unionByName(unsure).distinct(), 64).where("excess >= 0").select("a", "b")
+    roots = connected_components(links.unionByName(exact))
 
     least = texts.where("n > 0").groupBy("sig").agg(F.min(id_col).alias("least"))
     rooted = least.join(roots, least["sig"] == roots["node"], "left").select(

@@ -44,6 +44,17 @@ def test_components_match_brute_force(spark, seed):
     assert len(found) == len(rows)
 
 
+def test_links_at_the_threshold(spark):
+    """Pairs that share 80 of 100 n-grams link, those that share 80 of 101 don't."""
+    rows = []
+    for i in range(20):
+        common = [f"w{i}x{j}" for j in range(84)]
+        for k, more in enumerate((10, 10 + i % 2)):
+            rows.append((2 * i + k, " ".join(common + [f"v{i}x{k}x{j}" for j in range(more)])))
+    found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 if i // 2 % 2 == 0 else i for i in range(40)}
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(edges).collect()}
