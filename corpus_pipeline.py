@@ -3,25 +3,36 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps,
 with their own columns; the last also says how often the mix repeats each one.
 ``run`` applies all stages to ``<data_dir>/documents.parquet``.
+
+Null texts count as empty.  Rows that repeat an id and a text are one document: all
+stages treat them alike, and exact dedup leaves one.  Empty tables stay empty.  Further
+columns are kept; only one named ``copies`` gives way to the last stage's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rankkit.llm import decontamination, exact_dedup, jobs, line_quality, mixing, ngram_join
 from rankkit.llm.storage import written
 
-KEY = "row_key"
+#: Names a row while a stage works; documents have no such column.
+KEY = "corpus_pipeline_row_key"
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _key(docs: DataFrame) -> Column:
     """Id and text name a row even where ids repeat."""
-    return docs.withColumn(KEY, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """What the operators read, with the row's key in place of its id."""
+    return docs.select(_key(docs).alias("row_key"), "text", "source")
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return _keyed(docs).join(kept.select(KEY).distinct(), KEY, "left_semi").drop(KEY)
+    kept = kept.select(F.col("row_key").alias(KEY)).distinct()
+    return docs.withColumn(KEY, _key(docs)).join(kept, KEY, "left_semi").drop(KEY)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,28 +43,30 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the greatest id of each group of equal texts."""
-    kept = written(exact_dedup.exact_duplicates(_keyed(docs), KEY).where("kept").select(KEY), "kept-texts")
+    kept = written(exact_dedup.exact_duplicates(_keyed(docs), "row_key").where("kept").select("row_key"), "kept-texts")
     once = _only(docs, kept)
-    if kept.groupBy(KEY).count().where("count > 1").isEmpty():
+    if kept.groupBy("row_key").count().where("count > 1").isEmpty():
         return once
     return once.dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the least id of each group of linked texts."""
-    return _only(docs, ngram_join.ngram_components(_keyed(docs), KEY).where(F.col(KEY) == F.col("component_id")))
+    return _only(docs, ngram_join.ngram_components(_keyed(docs), "row_key").where("row_key = component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a twentieth or more of their words in benchmark passages."""
-    hits = decontamination.benchmark_hits(_keyed(docs), jobs.table(spark, data_dir, "benchmark"), KEY)
+    hits = decontamination.benchmark_hits(_keyed(docs), jobs.table(spark, data_dir, "benchmark"), "row_key")
     return _only(docs, jobs.contaminated(hits).where("not contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the mix takes, with the number of ``copies``."""
-    mix = mixing.mix_sources(_keyed(docs), KEY).where("copies > 0").select(KEY, "copies").dropDuplicates([KEY])
-    return _keyed(docs).join(mix, KEY).drop(KEY)
+    mix = mixing.mix_sources(_keyed(docs), "row_key").where("copies > 0")
+    mix = mix.select(F.col("row_key").alias(KEY), "copies").dropDuplicates([KEY])
+    docs = docs.drop("copies")
+    return docs.withColumn(KEY, _key(docs)).join(mix, KEY).drop(KEY)
 
 
 STAGES = [
