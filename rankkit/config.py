@@ -65,6 +65,19 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def finished_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` that a Spark write finished."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/_SUCCESS")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return sorted(str(s.getPath().getParent().getName()) for s in found or [])
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return int(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength())
+
+
 def input_signature(spark: SparkSession, path: str) -> str:
     """Path, length and modification time of every file of an input (a file or
     a folder), for keying derived tables."""

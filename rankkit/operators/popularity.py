@@ -45,17 +45,24 @@ def _popularity_order():
     return [F.col("popularity").desc_nulls_last(), F.col("movie_id").asc()]
 
 
-def top_popular(ratings: DataFrame, prior: float = 100, k: int = 100) -> DataFrame:
-    """pos, movie_id, popularity: the k best movies.
+def top_by_popularity(stats: DataFrame, prior: float = 100, k: int = 100) -> DataFrame:
+    """pos, movie_id, popularity: the k best movies by their ``item_rating_stats``.
 
     Sort and limit stay adjacent so Spark plans a TakeOrderedAndProject: each
     partition keeps its own top k and only those reach the final merge.
     """
-    top = damped_popularity(ratings, prior).orderBy(*_popularity_order()).limit(k)
+    _check_prior(prior)
+    scored = stats.select("movie_id", popularity_expr(F.lit(prior)).alias("popularity"))
+    top = scored.orderBy(*_popularity_order()).limit(k)
     pos = F.row_number().over(Window.orderBy(*_popularity_order()))
     return top.select(pos.cast("int").alias("pos"), "movie_id", "popularity")
 
 
+def top_popular(ratings: DataFrame, prior: float = 100, k: int = 100) -> DataFrame:
+    """pos, movie_id, popularity: the k best movies of a rating table."""
+    return top_by_popularity(item_rating_stats(ratings), prior, k)
+
+
 def fold_list(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fold (pos, movie_id) rows into one ``predicted`` array in pos order."""
     ordered = F.array_sort(F.collect_list(F.struct("pos", "movie_id")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankkit.config import new_dir
-from rankkit.operators import hits, serving
+from rankkit.operators import audit, comparison, hits, list_quality, serving
 from rankkit.operators import split as sp
 from rankkit.operators.evaluation import pair_personalised as pair_lists
 from rankkit.operators.evaluation import ranking_report as report
@@ -15,6 +15,7 @@ from rankkit.operators.evaluation import user_scores
 from rankkit.operators.popularity import damped_popularity
 from rankkit.plans.splitting import clean_table
 from rankkit.sources import dumps
+from rankkit.sources.ingest import catalogue
 from rankkit.sources.tables import read_ratings, read_table
 
 K = 100
@@ -117,3 +118,20 @@ def serve_unseen_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "movies"),
         K,
     )
+
+
+def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every row of the earlier run's validation and test splits."""
+    return audit.split_audit(read_table(spark, data_dir, "split_lines"), clean_table(spark, data_dir))
+
+
+def lists_vs_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dumped lists against one popular list, for light and heavy users apart."""
+    lists = dumps.parse_rec_lists(read_table(spark, data_dir, "rec_lines"))
+    return comparison.lists_vs_popularity(lists, read_ratings(spark, data_dir), k=K)
+
+
+def list_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage, concentration, novelty and diversity of the dumped lists."""
+    movies = catalogue(read_table(spark, data_dir, "movies"))
+    return list_quality.list_quality(parse_rec_lines(spark, data_dir), movies, read_ratings(spark, data_dir))

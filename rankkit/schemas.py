@@ -42,6 +42,7 @@ FEEDS = {
     "tags": TAGS,
     "factor_lines": DUMP_LINES,
     "rec_lines": DUMP_LINES,
+    "split_lines": DUMP_LINES,
 }
 
 VECTORS = T.StructType(

@@ -9,28 +9,26 @@ So a job stopped at any point and restarted from its checkpoint ends with the
 same tables as one uninterrupted run.
 
 Stateful parts use the state store: cross-batch deduplication of exact
-repeats (``dropDuplicates``), running aggregates in update mode, and a
-per-user newest-three list with ``applyInPandasWithState``.  Update-mode
-outputs are read back as the latest emitted row per key.
+repeats (``dropDuplicates``) and running aggregates in update mode, whose
+outputs are read back as the latest emitted row per key.  ``batches.compact``
+merges the files of old batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rankkit.config import new_dir, written
 from rankkit.functions.ratings import is_clean, rejection_reason
+from rankkit.operators.split import newest_rows
 from rankkit.schemas import RATINGS
 from rankkit.sources.dumps import parse_rec_lists
 from rankkit.sources.tables import read_table
+from rankkit.streaming.batches import batch_writer, compact, newest_by_key, read_batches
 
 PRIOR = 100
 WEEK_SECONDS = 604_800
@@ -53,12 +51,6 @@ def _clean_distinct(stream: DataFrame) -> DataFrame:
     return stream.where(is_clean(F.col("rating"), F.col("ts"))).dropDuplicates(RATING_COLS)
 
 
-@dataclass
-class StreamRun:
-    sinks: dict[str, str]
-    checkpoint: str
-
-
 def _start(
     frame: DataFrame,
     write: Callable[[DataFrame, int], None],
@@ -74,20 +66,9 @@ def _start(
     return writer.start()
 
 
-def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
-
-    return write
-
-
 def latest_by_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """Rows of the greatest batch that emitted each key."""
-    rows = spark.read.parquet(sink)
-    newest = F.max("batch").over(Window.partitionBy(*keys))
-    return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop(
-        "batch", "_newest"
-    )
+    return newest_by_key(read_batches(spark, sink), keys).drop("batch")
 
 
 # ------------------------------------------------------------ clean ingest
@@ -114,7 +95,7 @@ def start_ingest(stream: DataFrame, clean_sink: str, quarantine_sink: str, check
 
 
 def read_appended(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).drop("batch")
+    return read_batches(spark, sink).drop("batch")
 
 
 # ------------------------------------------------------- running aggregates
@@ -150,7 +131,7 @@ def _clean_distinct_with_time(stream: DataFrame, lateness: str) -> DataFrame:
 
 
 def start_update(frame: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(frame, _batch_writer(sink), checkpoint, "update", available_now)
+    return _start(frame, batch_writer(sink), checkpoint, "update", available_now)
 
 
 def list_hits_frame(stream: DataFrame, lists: DataFrame, parts: int = 16) -> DataFrame:
@@ -172,71 +153,29 @@ def list_hits_frame(stream: DataFrame, lists: DataFrame, parts: int = 16) -> Dat
 
 # ------------------------------------------------------ newest rows per user
 
-_LATEST_OUT = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("recency_rank", T.IntegerType()),
-    ]
-)
-_LATEST_STATE = T.StructType(
-    [
-        T.StructField("movie_ids", T.ArrayType(T.LongType())),
-        T.StructField("ratings", T.ArrayType(T.DoubleType())),
-        T.StructField("tss", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def _newest(frame: pd.DataFrame, n: int) -> pd.DataFrame:
-    frame = frame.drop_duplicates(["movie_id", "rating", "ts"])
-    frame = frame.assign(_neg_ts=-frame["ts"], _neg_r=-frame["rating"])
-    return frame.sort_values(["_neg_ts", "movie_id", "_neg_r"], kind="mergesort").head(n)[
-        ["movie_id", "rating", "ts"]
-    ]
-
-
-def _newest_rows_updater(n: int):
-    def update(key, chunks, state):
-        if state.exists:
-            movies, ratings, tss = state.get
-            kept = pd.DataFrame({"movie_id": list(movies), "rating": list(ratings), "ts": list(tss)})
-        else:
-            kept = None
-        for chunk in chunks:
-            rows = chunk[["movie_id", "rating", "ts"]]
-            kept = _newest(rows if kept is None else pd.concat([kept, rows], ignore_index=True), n)
-        if kept is None:
-            return
-        kept = kept.astype({"movie_id": "int64", "rating": "float64", "ts": "int64"})
-        state.update(
-            (kept["movie_id"].tolist(), kept["rating"].tolist(), kept["ts"].tolist())
-        )
-        yield pd.DataFrame(
-            {
-                "user_id": [key[0]] * len(kept),
-                "movie_id": kept["movie_id"].to_numpy(),
-                "rating": kept["rating"].to_numpy(),
-                "ts": kept["ts"].to_numpy(),
-                "recency_rank": list(range(1, len(kept) + 1)),
-            }
-        )
-
-    return update
-
-
-def latest_ratings_frame(stream: DataFrame, n: int = 3) -> DataFrame:
-    """Per user, the current ``n`` newest distinct clean rows.
-
-    The state holds at most ``n`` rows per user; each group's rows arrive in
-    chunks that are folded into the kept rows one at a time, so memory stays
-    bounded even for a bulk account."""
-    clean = stream.where(is_clean(F.col("rating"), F.col("ts")))
-    return clean.groupBy("user_id").applyInPandasWithState(
-        _newest_rows_updater(n), _LATEST_OUT, _LATEST_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+
+def newest_candidates(rows: DataFrame, n: int = 3) -> DataFrame:
+    """Each user's ``n`` newest distinct rows, whatever batches they came in."""
+    return newest_rows(rows.dropDuplicates(RATING_COLS), n)
+
+
+def start_latest_ratings(stream: DataFrame, sink: str, checkpoint: str, n: int = 3,
+                         available_now: bool = True) -> StreamingQuery:
+    """Write the ``n`` newest clean rows of each user in each micro-batch.
+
+    A row outside them in its own batch is outside them for good, so these rows are
+    all the state there is; compaction with ``newest_candidates`` keeps it small."""
+    write = batch_writer(sink)
+
+    def write_newest(batch: DataFrame, batch_id: int) -> None:
+        write(newest_candidates(batch, n).select(*RATING_COLS), batch_id)
+
+    return _start(stream.where(is_clean(F.col("rating"), F.col("ts"))), write_newest, checkpoint, "append", available_now)
+
+
+def latest_ratings(spark: SparkSession, sink: str, n: int = 3) -> DataFrame:
+    """Per user, the ``n`` newest distinct clean rows of all batches so far."""
+    return newest_candidates(read_batches(spark, sink), n).select(*RATING_COLS, "recency_rank")
 
 
 # ------------------------------------------------------------ runnable jobs
@@ -283,10 +222,19 @@ def stream_weekly_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = _run(spark, "stream_latest", latest_ratings_frame, data_dir)
-    return latest_by_key(spark, sink, ["user_id"]).select(
-        "user_id", "movie_id", "rating", "ts", "recency_rank"
-    )
+    sink, checkpoint = new_dir(spark, "stream_latest"), new_dir(spark, "stream_latest_checkpoint")
+    start_latest_ratings(rating_stream(spark, feed_path(data_dir)), sink, checkpoint).awaitTermination()
+    return latest_ratings(spark, sink)
+
+
+def ingest_and_compact(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """The clean table after ingesting ``source`` in small batches and merging their files."""
+    clean, quarantine = new_dir(spark, "stream_clean"), new_dir(spark, "stream_quarantine")
+    stream = rating_stream(spark, source, files_per_batch)
+    start_ingest(stream, clean, quarantine, new_dir(spark, "stream_ingest_checkpoint")).awaitTermination()
+    compact(spark, clean)
+    compact(spark, quarantine)
+    return read_appended(spark, clean).select(*RATING_COLS)
 
 
 def stream_list_hits(spark: SparkSession, data_dir: str) -> DataFrame:

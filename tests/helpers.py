@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("ratings", "movies", "tags", "factor_lines", "rec_lines")
+TABLES = ("ratings", "movies", "tags", "factor_lines", "rec_lines", "split_lines")
 
 
 def duck(data_dir: str, sql: str):

@@ -48,3 +48,47 @@ def test_current_table_is_order_free_and_idempotent(spark, odd_dir):
     assert x.exceptAll(y).count() == 0
     keys = x.groupBy("user_id", "movie_id").count().where("count > 1")
     assert keys.count() == 0
+
+
+def _rated(spark, rows):
+    return spark.createDataFrame(rows, RATINGS)
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    table = new_dir(spark, "current_buckets")
+    current.merge_batch(spark, table, _rated(spark, [(u, m, 3.0, 10) for u in range(20) for m in range(5)]))
+    before = current.bucket_folders(spark, table)
+    assert len(before) == current.LEAST_BUCKETS
+    current.merge_batch(spark, table, _rated(spark, [(7, 2, 4.5, 11), (7, 2, 1.0, 9)]))
+    after = current.bucket_folders(spark, table)
+    assert sum(before[b] != after[b] for b in before) == 1
+    rows = current.read_current(spark, table)
+    assert rows.count() == 100
+    assert [tuple(r) for r in rows.where("rating != 3.0").collect()] == [(7, 2, 4.5, 11)]
+
+
+def test_interrupted_merge_changes_nothing(spark, monkeypatch):
+    table = new_dir(spark, "current_stopped")
+    current.merge_batch(spark, table, _rated(spark, [(1, 1, 3.0, 10), (2, 1, 2.0, 10)]))
+    before = sorted(current.read_current(spark, table).collect())
+    batch = _rated(spark, [(1, 1, 5.0, 20), (3, 1, 1.0, 20)])
+    # The new rows are written, the manifest is not.
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt()))
+    with pytest.raises(KeyboardInterrupt):
+        current.merge_batch(spark, table, batch)
+    monkeypatch.undo()
+    assert sorted(current.read_current(spark, table).collect()) == before
+    current.merge_batch(spark, table, batch)
+    assert sorted(map(tuple, current.read_current(spark, table).collect())) == [(1, 1, 5.0, 20), (2, 1, 2.0, 10), (3, 1, 1.0, 20)]
+
+
+def test_buckets_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(current, "BUCKET_ROWS", 10)
+    table = new_dir(spark, "current_grown")
+    current.merge_batch(spark, table, _rated(spark, []))
+    assert current.read_current(spark, table).isEmpty()
+    current.merge_batch(spark, table, _rated(spark, [(u, 1, 3.0, 10) for u in range(50)]))
+    assert len(current.bucket_folders(spark, table)) == 8
+    current.merge_batch(spark, table, _rated(spark, [(u, 2, 3.0, 10) for u in range(400)]))
+    assert len(current.bucket_folders(spark, table)) == 45
+    assert current.read_current(spark, table).distinct().count() == 450

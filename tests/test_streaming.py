@@ -12,6 +12,7 @@ from rankkit.functions.ratings import clean_ratings
 from rankkit.operators.split import newest_rows
 from rankkit.schemas import RATINGS
 from rankkit.streaming import jobs
+from rankkit.streaming.batches import compact, read_batches
 
 
 @pytest.fixture()
@@ -97,9 +98,45 @@ def test_latest_ratings_after_restart(spark, feed):
 
     def start(checkpoint):
         stream = jobs.rating_stream(spark, watched, max_files_per_trigger=1)
-        return jobs.start_update(jobs.latest_ratings_frame(stream), sink, checkpoint)
+        return jobs.start_latest_ratings(stream, sink, checkpoint)
 
     ratings, _ = _run_in_two_stages(spark, feed, start)
-    got = jobs.latest_by_key(spark, sink, ["user_id"]).select("user_id", "movie_id", "rating", "ts", "recency_rank")
-    want = newest_rows(clean_ratings(ratings), 3).select("user_id", "movie_id", "rating", "ts", "recency_rank")
+    want = _rows(newest_rows(clean_ratings(ratings), 3).select("user_id", "movie_id", "rating", "ts", "recency_rank"))
+    assert _rows(jobs.latest_ratings(spark, sink)) == want
+    before = read_batches(spark, sink).count()
+    assert compact(spark, sink, lambda rows: jobs.newest_candidates(rows).drop("recency_rank"))
+    assert _rows(jobs.latest_ratings(spark, sink)) == want
+    assert read_batches(spark, sink).count() < before
+
+
+def test_weekly_counts_and_list_hits_after_restart(spark, feed):
+    ratings, parts, files, watched = feed
+    lists = ratings.groupBy("user_id").agg(F.array_agg("movie_id").alias("predicted"))
+    lists = lists.withColumn("predicted", F.filter("predicted", lambda m: m % 2 == 0))
+    frames = {
+        "weekly": jobs.weekly_counts_frame,
+        "hits": lambda stream: jobs.list_hits_frame(stream, lists, parts=2),
+    }
+    sinks = {name: new_dir(spark, name) for name in frames}
+    checkpoints = {name: new_dir(spark, f"{name}_checkpoint") for name in frames}
+
+    def run():
+        for name, frame in frames.items():
+            stream = jobs.rating_stream(spark, str(watched), max_files_per_trigger=3)
+            jobs.start_update(frame(stream), sinks[name], checkpoints[name]).awaitTermination()
+
+    run()
+    for f in files[3:]:
+        shutil.copy(parts / f, watched / f)
+    run()
+    week = F.timestamp_seconds(F.floor(F.col("ts") / 604_800) * 604_800).alias("window_start")
+    clean = clean_ratings(ratings).select("movie_id", week)
+    got = jobs.latest_by_key(spark, sinks["hits"], ["window_start"]).select("window_start", "n_ratings", "n_hits")
+    want = clean.groupBy("window_start").agg(F.count("*"), F.count_if(F.col("movie_id") % 2 == 0))
     assert _rows(got) == _rows(want)
+    got = jobs.latest_by_key(spark, sinks["weekly"], ["movie_id", "window_start"])
+    repeated = got.groupBy("movie_id", "window_start").count().where("count > 1")
+    assert repeated.isEmpty()
+    assert got.join(clean.groupBy("movie_id", "window_start").count(), ["movie_id", "window_start"]).where(
+        "n_ratings > count"
+    ).isEmpty()
