@@ -106,3 +106,17 @@ def test_broadcast_and_blocked_paths_agree(spark, metric):
         (r.query_id, r.pos, r.cand_id) for r in sorted(b, key=key)
     ]
     assert np.allclose([r.score for r in sorted(a, key=key)], [r.score for r in sorted(b, key=key)])
+
+
+@pytest.mark.parametrize("broadcast_values", [0, 16_000_000])
+def test_near_ties_far_from_the_origin(spark, broadcast_values):
+    rng = np.random.default_rng(5)
+    points = 1e4 + rng.normal(size=(60, 4)) * 1e-5
+    points[40:50] = points[40]
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, features array<double>")
+    got = nb.blocked_topk(vectors, vectors, 5, "euclidean", True, block_rows=25, broadcast_values=broadcast_values)
+    found = {(r["query_id"], r["pos"]): r["cand_id"] for r in got.collect()}
+    for i, p in enumerate(points):
+        diff = p - points
+        ranked = sorted((np.sqrt((d * d).sum()), j) for j, d in enumerate(diff) if j != i)
+        assert [found[i, pos] for pos in range(1, 6)] == [j for _, j in ranked[:5]]
