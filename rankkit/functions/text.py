@@ -27,19 +27,21 @@ def tag_tokens(tag: Column) -> Column:
     return F.transform(raw, lambda t: F.regexp_replace(t, "'s$", ""))
 
 
-def term_counts(tagged: DataFrame, tag_col: str = "tag") -> DataFrame:
+def term_counts(tagged: DataFrame, tag_col: str = "tag", times: str | None = None) -> DataFrame:
     """term, n, weight over every row's tag; weight = n / largest n.
 
+    With a column ``times``, a row counts as so many.
+
     Token occurrences are counted with a partial aggregate, so a tag repeated
     on a popular movie adds only to a map-side count before the shuffle.
     """
     terms = (
         tagged.where(F.col(tag_col).isNotNull())
-        .select(F.explode(tag_tokens(F.col(tag_col))).alias("term"))
+        .select(F.explode(tag_tokens(F.col(tag_col))).alias("term"), (F.col(times) if times else F.lit(1)).alias("times"))
         .where(~F.col("term").rlike(r"^\p{N}+$"))
         .where(~F.col("term").isin(STOP_WORDS))
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("times").alias("n"))
     )
     largest = terms.agg(F.max("n")).scalar()
     return terms.withColumn("weight", F.col("n") / largest)

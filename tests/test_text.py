@@ -50,3 +50,11 @@ def test_case_and_possessives(spark):
     )
     got = {r.term: r.n for r in term_counts(tags).collect()}
     assert got == {"dark": 3, "1980s": 1, "σοφος": 1}
+
+
+def test_popular_movie_with_many_tags_is_not_expanded(spark):
+    # a million hits times a million tags, far too many rows to write out
+    hits = spark.range(1_000_000).selectExpr("id AS user_id", "7L AS movie_id")
+    tags = spark.range(1_000_000).selectExpr("7L AS movie_id", "if(id % 2 = 0, 'Dark', 'dark comedy') AS tag")
+    got = {r.term: (r.n, r.weight) for r in dg.tag_terms(hits, tags).collect()}
+    assert got == {"dark": (10**12, 1.0), "comedy": (5 * 10**11, 0.5)}
