@@ -71,6 +71,32 @@ def read_batches(spark: SparkSession, sink: str) -> DataFrame:
     return _read(spark, sink, merged, [b for b in _batches(spark, sink) if b >= begin])
 
 
+def read_earlier(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
+    """Rows of the finished batches before ``batch_id``, or None when there is none."""
+    merged = _merged(spark, sink)
+    begin = merged[-1][1] + 1 if merged else 0
+    batches = [b for b in _batches(spark, sink) if begin <= b < batch_id]
+    return _read(spark, sink, merged, batches).drop("batch") if merged or batches else None
+
+
+def unseen_rows(batch: DataFrame, batch_id: int, sinks: list[str], keys: list[str], by: str) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch wrote to one of ``sinks``.
+
+    The written tables are the memory of the stream, so its state needs no room of its
+    own, and a batch that is repeated finds the same rows.  Equal rows have equal ``by``
+    (a time, say), so only the earlier rows in the batch's range of it are read."""
+    rows = batch.dropDuplicates(keys)
+    seen = [e for sink in sinks if (e := read_earlier(batch.sparkSession, sink, batch_id)) is not None]
+    if not seen:
+        return rows
+    low, high = batch.agg(F.min(by), F.max(by)).first()
+    for earlier in seen:
+        near = earlier.where(F.col(by).isNull() | F.col(by).between(low, high)).select(*(F.col(k).alias(f"_{k}") for k in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        rows = rows.join(near, same, "left_anti")
+    return rows
+
+
 def newest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the greatest batch that has each key."""
     newest = F.max("batch").over(Window.partitionBy(*keys))

@@ -8,8 +8,8 @@ checkpoint (offsets, commits and state) decides which batches are replayed.
 So a job stopped at any point and restarted from its checkpoint ends with the
 same tables as one uninterrupted run.
 
-Stateful parts use the state store: cross-batch deduplication of exact
-repeats (``dropDuplicates``) and running aggregates in update mode, whose
+Ingest drops exact repeats by looking at what earlier batches wrote,
+so it keeps no rows in the state store.  Running aggregates in update mode use it; their
 outputs are read back as the latest emitted row per key.  ``batches.compact``
 merges the files of old batches.
 """
@@ -28,7 +28,7 @@ from rankkit.operators.split import newest_rows
 from rankkit.schemas import RATINGS
 from rankkit.sources.dumps import parse_rec_lists
 from rankkit.sources.tables import read_table
-from rankkit.streaming.batches import batch_writer, compact, newest_by_key, read_batches
+from rankkit.streaming.batches import batch_writer, compact, newest_by_key, read_batches, unseen_rows
 
 PRIOR = 100
 WEEK_SECONDS = 604_800
@@ -80,7 +80,8 @@ def start_ingest(stream: DataFrame, clean_sink: str, quarantine_sink: str, check
     the quarantine (with reason) of every micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", rejection_reason(F.col("rating"), F.col("ts"))).persist()
+        rows = unseen_rows(batch, batch_id, [clean_sink, quarantine_sink], RATING_COLS, "ts")
+        tagged = rows.withColumn("reason", rejection_reason(F.col("rating"), F.col("ts"))).persist()
         try:
             tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
                 f"{clean_sink}/batch={batch_id:012d}"
@@ -91,7 +92,7 @@ def start_ingest(stream: DataFrame, clean_sink: str, quarantine_sink: str, check
         finally:
             tagged.unpersist()
 
-    return _start(stream.dropDuplicates(RATING_COLS), write, checkpoint, "append", available_now)
+    return _start(stream, write, checkpoint, "append", available_now)
 
 
 def read_appended(spark: SparkSession, sink: str) -> DataFrame:

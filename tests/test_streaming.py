@@ -140,3 +140,15 @@ def test_weekly_counts_and_list_hits_after_restart(spark, feed):
     assert got.join(clean.groupBy("movie_id", "window_start").count(), ["movie_id", "window_start"]).where(
         "n_ratings > count"
     ).isEmpty()
+
+
+def test_ingest_drops_repeats_across_batches_without_state(spark, tmp_path):
+    feed, clean, quarantine, checkpoint = str(tmp_path / "feed"), *(new_dir(spark, n) for n in ("c", "q", "cq"))
+    good, bad = (1, 7, 4.0, 100), (1, 7, None, None)
+    for batch in ([good, good, bad], [bad, good, (1, 7, 4.0, 101)]):
+        spark.createDataFrame(batch, RATINGS).coalesce(1).write.mode("append").parquet(feed)
+        query = jobs.start_ingest(jobs.rating_stream(spark, feed), clean, quarantine, checkpoint)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert _rows(jobs.read_appended(spark, clean)) == [good, (1, 7, 4.0, 101)]
+    assert _rows(jobs.read_appended(spark, quarantine)) == [(*bad, "null_rating")]
