@@ -8,8 +8,8 @@ checkpoint (offsets, commits and state) decides which batches are replayed.
 So a job stopped at any point and restarted from its checkpoint ends with the
 same tables as one uninterrupted run.
 
-Ingest drops exact repeats by looking at what earlier batches wrote,
-so it keeps no rows in the state store.  Running aggregates in update mode use it; their
+Ingest and weekly counts drop exact repeats by looking at what earlier batches wrote,
+so they keep no rows in the state store.  Running aggregates in update mode use it; their
 outputs are read back as the latest emitted row per key.  ``batches.compact``
 merges the files of old batches.
 """
@@ -131,6 +131,33 @@ def _clean_distinct_with_time(stream: DataFrame, lateness: str) -> DataFrame:
     return timed.dropDuplicates([*RATING_COLS, "event_time"])
 
 
+def start_weekly_counts(stream: DataFrame, rows_sink: str, sink: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Write what each batch adds to the counts per movie and week.
+
+    ``rows_sink`` gets the clean rows that are new, so that repeats in later batches
+    count once.  A row counts in its own week however late it comes."""
+    write_rows, write_counts = batch_writer(rows_sink), batch_writer(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_rows(unseen_rows(batch, batch_id, [rows_sink], RATING_COLS, "ts").select(*RATING_COLS), batch_id)
+        new = batch.sparkSession.read.schema(RATINGS).parquet(f"{rows_sink}/batch={batch_id:012d}")
+        week = F.timestamp_seconds(F.floor(F.col("ts") / WEEK_SECONDS) * WEEK_SECONDS)
+        added = new.groupBy("movie_id", week.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total")
+        )
+        write_counts(added, batch_id)
+
+    return _start(stream.where(is_clean(F.col("rating"), F.col("ts"))), write, checkpoint, "append", available_now)
+
+
+def weekly_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """movie_id, window_start, n_ratings, mean_rating over all batches so far."""
+    return read_batches(spark, sink).groupBy("movie_id", "window_start").agg(
+        F.sum("n_ratings").alias("n_ratings"), (F.sum("total") / F.sum("n_ratings")).alias("mean_rating")
+    )
+
+
 def start_update(frame: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return _start(frame, batch_writer(sink), checkpoint, "update", available_now)
 
@@ -216,10 +243,10 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink = _run(spark, "stream_weekly", weekly_counts_frame, data_dir)
-    return latest_by_key(spark, sink, ["movie_id", "window_start"]).select(
-        "movie_id", "window_start", "n_ratings", "mean_rating"
-    )
+    rows, sink = new_dir(spark, "stream_weekly_rows"), new_dir(spark, "stream_weekly_out")
+    stream = rating_stream(spark, feed_path(data_dir))
+    start_weekly_counts(stream, rows, sink, new_dir(spark, "stream_weekly_checkpoint")).awaitTermination()
+    return weekly_counts(spark, sink)
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,6 +142,20 @@ def test_weekly_counts_and_list_hits_after_restart(spark, feed):
     ).isEmpty()
 
 
+def test_weekly_counts_take_rows_of_any_delay_once(spark, tmp_path):
+    day = 86_400
+    newest, oldest = (1, 7, 4.0, 5000 * day), (2, 7, 2.0, 10 * day)
+    batches = [[newest, newest], [oldest, newest], [oldest, (3, 7, 5.0, 10 * day), (3, 7, None, 10 * day)]]
+    rows, sink, checkpoint = (new_dir(spark, name) for name in ("rows", "weeks", "weeks_checkpoint"))
+    for number, batch in enumerate(batches):
+        spark.createDataFrame(batch, RATINGS).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        query = jobs.start_weekly_counts(jobs.rating_stream(spark, str(tmp_path / "feed")), rows, sink, checkpoint)
+        query.awaitTermination()
+        assert query.lastProgress is None or not query.lastProgress["stateOperators"], f"state kept in batch {number}"
+    got = jobs.weekly_counts(spark, sink).select(F.unix_timestamp("window_start"), "n_ratings", "mean_rating")
+    assert _rows(got) == [(7 * day, 2, 3.5), (4998 * day, 1, 4.0)]
+
+
 def test_ingest_drops_repeats_across_batches_without_state(spark, tmp_path):
     feed, clean, quarantine, checkpoint = str(tmp_path / "feed"), *(new_dir(spark, n) for n in ("c", "q", "cq"))
     good, bad = (1, 7, 4.0, 100), (1, 7, None, None)
