@@ -1,6 +1,7 @@
 """Cohorts and splits on a hand-sized case, exact quotas, and ranks of large accounts."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rankkit.operators import split as sp
@@ -86,6 +87,21 @@ def test_an_account_of_three_million_rows_is_ranked_whole(spark):
     assert tuple(found.first()) == (3_000_000, 1, 3_000_000, 3_000_000)
 
 
+def test_light_and_heavy_accounts_rank_alike(spark):
+    # Made-up rows: account 0 has half of all, some without a time, and every account has ties.
+    rows = spark.range(4000).selectExpr(
+        "if(id % 2 = 0, 0, id % 97) as user_id", "id % 50 as movie_id", "id % 3 + 0.5D as rating",
+        "if(id % 11 = 0, null, 1400000000 + (id * 7919) % 900 * 5000) as ts",
+    )
+    cohorts = sp.gated_cohorts(rows)
+    by_time = Window.partitionBy("user_id").orderBy(*sp.recency_order())
+    want = rows.withColumn("recency_rank", F.row_number().over(by_time)).join(cohorts.select("user_id", "cohort"), "user_id")
+    want = sorted(map(str, want.select(*rows.columns, "recency_rank", "cohort").collect()))
+    for heavy_rows in (0, 100, 10_000):
+        ranked = sp.recency_rank(rows, labels=cohorts.select("user_id", "cohort"), heavy_rows=heavy_rows)
+        assert sorted(map(str, ranked.select(*rows.columns, "recency_rank", "cohort").collect())) == want
+
+
 def test_split_laws(spark, odd_dir):
     ratings = spark.read.schema(RATINGS).parquet(f"{odd_dir}/ratings.parquet")
     cohorts = sp.gated_cohorts(ratings)
