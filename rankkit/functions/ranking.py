@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 
 def _guard(predicted: Column, truth: Column, value: Column) -> Column:
-    ok = (F.size(truth) > 0) & (F.size(predicted) > 0)
+    # Most lists hit nothing, which shows without going through their entries one by one.
+    ok = (F.size(truth) > 0) & (F.size(predicted) > 0) & F.arrays_overlap(predicted, truth)
     return F.when(ok, value).otherwise(F.lit(0.0))
 
 

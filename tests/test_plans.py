@@ -2,6 +2,7 @@
 
 from rankkit.operators import popularity as pop
 from rankkit.operators import split as sp
+from rankkit.operators.evaluation import user_scores
 from rankkit.schemas import RATINGS
 
 
@@ -31,3 +32,9 @@ def test_split_has_no_cross_join_and_prunes_columns(spark, small_dir):
         assert "ReadSchema: struct<user_id:bigint>" in users_only
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lists_without_a_hit_are_not_gone_through(spark):
+    pairs = spark.sql("select 1L as user_id, array(1L, 2L) as predicted, array(3L) as truth union all select id, array(id), array(id, null) from range(3)")
+    assert "arrays_overlap" in _plan(user_scores(pairs))
+    assert sorted(r["ap"] for r in user_scores(pairs).collect()) == [0.0, 0.5, 0.5, 0.5]
