@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankkit.config import written
 from rankkit.functions.hashing import draw
 from rankkit.operators.neighbours import group_topk
 
+#: Vectors whose distances to all centres are held at a time.
+ROWS = 1024
+
 
 def pca_project(vectors: DataFrame, k: int = 50, zero_tol: float = 1e-12) -> DataFrame:
     """id, components: centred scores on the k leading principal directions.
@@ -79,9 +83,9 @@ def approx_knn_graph(
     misses while clustered data still prunes most pairs.  Without it the
     first pass alone answers, comparing only a fixed share of pairs.
 
-    A crowded cell is split into sub-blocks of at most ``max_group_rows``
-    members, each searched by every query that probes the cell, so no group
-    grows with one hot cell.  Distances are exact, each neighbour is met in
+    A crowded cell is split into sub-blocks of about ``max_group_rows`` members,
+    and the queries that probe it into parts of about as many, so no group
+    grows with one hot cell or with the number of queries.  Distances are exact, each neighbour is met in
     exactly one group per pass, and lists are sorted with ties to the lower id.
     """
     spark = vectors.sparkSession
@@ -105,19 +109,25 @@ def approx_knn_graph(
     def cells_by_distance(features: pd.Series) -> pd.Series:
         if features.empty:
             return pd.Series([], dtype=object)
-        d = _centre_distances(features)
-        return pd.Series(list(np.argsort(d, axis=1, kind="stable").astype(np.int32)))
+        near = []
+        for lo in range(0, len(features), ROWS):
+            d = _centre_distances(features[lo:lo + ROWS])
+            near += list(np.argsort(d, axis=1, kind="stable").astype(np.int32))
+        return pd.Series(near)
 
     @F.pandas_udf(T.DoubleType())
     def home_distance(features: pd.Series, home: pd.Series) -> pd.Series:
         if features.empty:
             return pd.Series([], dtype=np.float64)
-        d = _centre_distances(features)
-        return pd.Series(d[np.arange(len(d)), home.to_numpy()])
+        parts = []
+        for lo in range(0, len(features), ROWS):
+            d = _centre_distances(features[lo:lo + ROWS])
+            parts.append(d[np.arange(len(d)), home[lo:lo + ROWS].to_numpy()])
+        return pd.Series(np.concatenate(parts))
 
     placed = vectors.select("id", "features", cells_by_distance("features").alias("_near"))
     placed = placed.withColumn("_home", F.col("_near")[0])
-    placed = placed.withColumn("_hdist", home_distance("features", "_home"))
+    placed = written(placed.withColumn("_hdist", home_distance("features", "_home")), "placed_vectors")
     cells = placed.groupBy("_home").agg(
         F.count(F.lit(1)).alias("_size"), F.max("_hdist").alias("_radius")
     ).collect()  # one row per cell
@@ -144,12 +154,13 @@ def approx_knn_graph(
     def second_probes(features: pd.Series, near: pd.Series, bound: pd.Series) -> pd.Series:
         if features.empty:
             return pd.Series([], dtype=object)
-        d = _centre_distances(features)
         radius = cell_info.value[1]
         out = []
         for i, (o, r) in enumerate(zip(near, bound)):
+            if i % ROWS == 0:
+                d = _centre_distances(features[i:i + ROWS])
             done = set(_first_cells(o).tolist())
-            reachable = np.nonzero((d[i] - radius <= r * (1 + 1e-9) + 1e-12) & (cell_info.value[0] > 0))[0]
+            reachable = np.nonzero((d[i % ROWS] - radius <= r * (1 + 1e-9) + 1e-12) & (cell_info.value[0] > 0))[0]
             out.append(np.array([c for c in reachable if c not in done], dtype=np.int32))
         return pd.Series(out)
 
@@ -158,26 +169,30 @@ def approx_knn_graph(
     )  # one row per cell
 
     def search(queries: DataFrame) -> DataFrame:
-        wanted = queries.select("_cell").distinct()
-        q = queries.join(F.broadcast(sub_counts), "_cell").select(
-            "id", "features", "_cell",
+        queries = written(queries, "cell_queries")
+        queries = queries.select("id", "features", F.explode("_cells").alias("_cell"))
+        parts = F.ceil(F.count(F.lit(1)) / max_group_rows).cast("int")
+        wanted = queries.groupBy("_cell").agg(parts.alias("_nparts"))  # one row per cell
+        q = queries.join(F.broadcast(sub_counts), "_cell").join(F.broadcast(wanted), "_cell").select(
+            "id", "features", "_cell", F.pmod(F.xxhash64("id"), F.col("_nparts")).cast("int").alias("_part"),
             F.explode(F.sequence(F.lit(0), F.col("_nsub") - 1)).alias("_sub"),
             F.lit(0).alias("_role"),
         )
         members = (
             placed.select("id", "features", F.col("_home").alias("_cell"))
-            .join(F.broadcast(wanted), "_cell", "left_semi")
+            .join(F.broadcast(wanted), "_cell")
             .join(F.broadcast(sub_counts), "_cell")
             .select(
-                "id", "features", "_cell",
+                "id", "features", "_cell", F.explode(F.sequence(F.lit(0), F.col("_nparts") - 1)).alias("_part"),
                 F.pmod(F.xxhash64("id"), F.col("_nsub")).cast("int").alias("_sub"),
                 F.lit(1).alias("_role"),
             )
         )
-        return group_topk(q.unionByName(members), ["_cell", "_sub"], k, "euclidean", True)
+        return group_topk(q.unionByName(members), ["_cell", "_sub", "_part"], k, "euclidean", True)
 
-    first = search(placed.select("id", "features", F.explode(first_probes("_near")).alias("_cell")))
+    first = search(placed.select("id", "features", first_probes("_near").alias("_cells")))
     if refine:
+        first = written(first, "first_neighbours")
         bounds = first.groupBy("query_id").agg(
             F.when(F.count(F.lit(1)) >= k, F.max("score"))
             .otherwise(F.lit(float("inf")))
@@ -185,9 +200,7 @@ def approx_knn_graph(
         )
         pending = placed.join(bounds.withColumnRenamed("query_id", "id"), "id", "left").select(
             "id", "features",
-            F.explode(
-                second_probes("features", "_near", F.coalesce("_bound", F.lit(float("inf"))))
-            ).alias("_cell"),
+            second_probes("features", "_near", F.coalesce("_bound", F.lit(float("inf")))).alias("_cells"),
         )
         both = first.unionByName(search(pending))
         w = Window.partitionBy("query_id").orderBy(F.col("score").asc(), F.col("cand_id").asc())

@@ -95,6 +95,20 @@ def test_approx_knn_recall(spark):
     assert all(d == sorted(d) for d in by_id.values())
 
 
+def test_approx_knn_groups_stay_small(spark, monkeypatch):
+    df, rows = clusters(spark, n_per=100, dim=8)
+    groups = []
+
+    def recorded(tagged, by, *args):
+        groups.extend(tagged.groupBy(*by, "_role").count().collect())
+        return nb.group_topk(tagged, by, *args)
+
+    monkeypatch.setattr(emb, "group_topk", recorded)
+    got = emb.approx_knn_graph(df, 10, n_cells=2, max_group_rows=32).collect()
+    assert {(r.id, r.neighbour) for r in got} == {(int(q), int(n)) for q, ns in brute(rows, 10).items() for n in ns}
+    assert max(g["count"] for g in groups) <= 2 * 32
+
+
 @pytest.mark.parametrize("metric", ["dot", "euclidean"])
 def test_broadcast_and_blocked_paths_agree(spark, metric):
     df, _ = clusters(spark, n_per=40, dim=8)
