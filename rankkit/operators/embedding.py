@@ -19,6 +19,8 @@ from rankkit.operators.neighbours import group_topk
 
 #: Vectors whose distances to all centres are held at a time.
 ROWS = 1024
+#: Members that a cell has on average at least.
+CELL_ROWS = 512
 
 
 def pca_project(vectors: DataFrame, k: int = 50, zero_tol: float = 1e-12) -> DataFrame:
@@ -75,7 +77,8 @@ def approx_knn_graph(
     """id, pos, neighbour, distance: near neighbours by probing cells.
 
     Vectors are assigned to the nearest of ``n_cells`` centres (a seeded hash
-    sample, about sqrt(n)).  First each vector searches the cells nearest to
+    sample, about sqrt(n), but fewer where cells would be so small that sending
+    vectors to them costs more than comparing).  First each vector searches the cells nearest to
     it until they hold ``probe_factor * k`` vectors (at least ``min_probes``
     cells).  With ``refine``, its k-th distance r found so far then bounds
     where a closer vector can still be: only cells whose centre lies within
@@ -93,7 +96,7 @@ def approx_knn_graph(
     k = max(0, min(k, n - 1))
     if k == 0:
         return spark.createDataFrame([], "id bigint, pos int, neighbour bigint, distance double")
-    m = n_cells or max(1, min(4096, int(round(math.sqrt(n)))))
+    m = n_cells or max(1, min(4096, int(round(math.sqrt(n))), n // CELL_ROWS))
     sample = vectors.orderBy(draw(seed, "knn_cells", F.col("id")), "id").limit(m).collect()
     centres = np.vstack([np.asarray(r["features"], dtype=np.float64) for r in sample])
     m = len(centres)
