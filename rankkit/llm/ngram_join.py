@@ -237,12 +237,11 @@ def _posts(docs: DataFrame, text_col: str, n: int, percent: int, levels, shared)
 
 
 def _fragments(
-    docs: DataFrame, id_col: str, text_col: str, n: int, levels, pairs: DataFrame, owners: DataFrame, bits: int
+    docs: DataFrame, id_col: str, text_col: str, n: int, levels, pairs: DataFrame, owners: DataFrame
 ) -> DataFrame:
     """The sets that occur in pairs (a, b), cut into fragments of the global order.
 
-    Of equal sets, only the one of the row that ``owners`` (sig, owner) names is
-    sent.  Within a fragment, ``bits`` (32 or 64) name an n-gram."""
+    Of equal sets, only the one of the row that ``owners`` (sig, owner) names is sent."""
     cuts = np.quantile(levels.value[levels.value > 0] if levels.value.any() else [0], np.arange(1, FRAGMENTS) / FRAGMENTS)
     members = owners.join(pairs.select(F.explode(F.array("a", "b")).alias("sig")), "sig", "left_semi")
     member = F.col("sig").bitwiseXOR(F.col("owner"))
@@ -259,13 +258,13 @@ def _fragments(
                 if in_bitmap(wanted.value, np.array([sig ^ int(owner)]).view(np.uint64))[0]:
                     seen.add(sig)
                     ordered, level = _ordered(grams, levels.value)
-                    parts = np.split(ordered.astype(f"u{bits // 8}").view(f"i{bits // 8}"), np.searchsorted(level, cuts))
+                    parts = np.split(ordered.view(np.int64), np.searchsorted(level, cuts))
                     rows += [{"sig": sig, "n": len(grams), "fragment": i, "grams": part} for i, part in enumerate(parts) if len(part)]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    schema = pa.schema([("sig", pa.int64()), ("n", pa.int64()), ("fragment", pa.int32()), ("grams", pa.list_(pa.int32() if bits == 32 else pa.int64()))])
+    schema = pa.schema([("sig", pa.int64()), ("n", pa.int64()), ("fragment", pa.int32()), ("grams", pa.list_(pa.int64()))])
     rows = docs.select(F.col(text_col).alias("text"), F.xxhash64(id_col).alias("owner"))
-    return written(rows.mapInArrow(run, f"sig long, n long, fragment int, grams array<{'int' if bits == 32 else 'long'}>"), "ngram-fragments")
+    return written(rows.mapInArrow(run, "sig long, n long, fragment int, grams array<long>"), "ngram-fragments")
 
 
 def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percent: int) -> Column:
@@ -312,10 +311,10 @@ def ngram_components(
     texts = profile.where("block is null")
     owners = texts.where("n > 0").groupBy("sig").agg(F.min(F.xxhash64(id_col)).alias("owner"))
 
-    def compared(pairs: DataFrame, bits: int) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
         pairs = written(pairs, "ngram-pairs")
-        fragments = _fragments(docs, id_col, text_col, n, levels, pairs, owners, bits)
-        return written(_overlaps(pairs, fragments, percent), "ngram-overlaps")
+        fragments = _fragments(docs, id_col, text_col, n, levels, pairs, owners)
+        return written(_overlaps(pairs, fragments, percent).where("excess >= 0").select("a", "b"), "ngram-links")
 
     same_gram = Window.partitionBy("gram")
     hub = F.max(F.struct("typical", "sig", "n", "place")).over(same_gram)
@@ -325,12 +324,8 @@ def ngram_components(
         .select(F.least("sig", "hub.sig").alias("a"), F.greatest("sig", "hub.sig").alias("b"))
         .distinct()
     )
-    # 32 bits of an n-gram settle all pairs but those within a few false matches of
-    # the threshold, which grow with both sizes; those are counted again in full.
-    near = compared(near_hub, 32)
-    doubt = (F.lit(4) + F.col("n_a") * F.col("n_b") / 2**30) * (100 + percent)
-    links = near.where(F.col("excess") >= doubt).select("a", "b")
-    unsure = near.where(F.abs("excess") < doubt).select("a", "b")
+    # Every link to a hub must count here: a text left out would meet all others of its family below.
+    links = linked(near_hub)
     roots = connected_components(links)
 
     # Only n-grams that texts of different components share can add a link.
@@ -358,8 +353,7 @@ def ngram_components(
         .select(F.least("sig", "sig_b").alias("a"), F.greatest("sig", "sig_b").alias("b"))
         .distinct()
     )
-    exact = compared(across.unionByName(unsure).distinct(), 64).where("excess >= 0").select("a", "b")
-    roots = connected_components(links.unionByName(exact))
+    roots = connected_components(links.unionByName(linked(across)))
 
     least = texts.where("n > 0").groupBy("sig").agg(F.min(id_col).alias("least"))
     rooted = least.join(roots, least["sig"] == roots["node"], "left").select(

@@ -4,9 +4,11 @@ from collections import defaultdict
 
 import pytest
 
+from rankkit.llm import ngram_join
 from rankkit.llm.components import connected_components
 from rankkit.llm.exact_dedup import exact_duplicates
 from rankkit.llm.ngram_join import ngram_components
+from rankkit.llm.storage import written
 from rankkit.llm.substring_dedup import COVERS, remove_repeats
 from tests.llm.cases import SCHEMA, documents, frame, words_of
 
@@ -55,6 +57,27 @@ def test_links_at_the_threshold(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 if i // 2 % 2 == 0 else i for i in range(40)}
 
 
+def test_texts_barely_like_a_common_one_do_not_meet_each_other(spark, monkeypatch):
+    """Three replaced words leave 131 of 161 n-grams in common with the base text."""
+    base = [f"w{j}" for j in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 61):
+        at = {20 + i % 7, 60 + i % 11, 100 + i % 13}
+        rows.append((i, " ".join(f"v{i}x{j}" if j in at else w for j, w in enumerate(base))))
+    pairs = []
+
+    def counted(table, name):
+        table = written(table, name)
+        if name == "ngram-pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(ngram_join, "written", counted)
+    found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r["component_id"] for r in found} == {0} and len(found) == len(rows)
+    assert sum(pairs) <= 2 * len(rows)
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(edges).collect()}
