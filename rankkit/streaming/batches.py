@@ -85,16 +85,17 @@ def unseen_rows(batch: DataFrame, batch_id: int, sinks: list[str], keys: list[st
     The written tables are the memory of the stream, so its state needs no room of its
     own, and a batch that is repeated finds the same rows.  Equal rows have equal ``by``
     (a time, say), so only the earlier rows in the batch's range of it are read."""
-    rows = batch.dropDuplicates(keys)
     seen = [e for sink in sinks if (e := read_earlier(batch.sparkSession, sink, batch_id)) is not None]
     if not seen:
-        return rows
+        return batch.dropDuplicates(keys)
     low, high = batch.agg(F.min(by), F.max(by)).first()
+    # One grouping finds repeats in the batch and in all sinks, without sorting either side.
+    rows = batch.withColumn("_seen", F.lit(False))
     for earlier in seen:
-        near = earlier.where(F.col(by).isNull() | F.col(by).between(low, high)).select(*(F.col(k).alias(f"_{k}") for k in keys))
-        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-        rows = rows.join(near, same, "left_anti")
-    return rows
+        near = earlier.where(F.col(by).isNull() | F.col(by).between(low, high))
+        rows = rows.unionByName(near.select(*keys, F.lit(True).alias("_seen")), allowMissingColumns=True)
+    others = [F.first(c).alias(c) for c in batch.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max("_seen").alias("_seen"), *others).where("not _seen").select(*batch.columns)
 
 
 def newest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:

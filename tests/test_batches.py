@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankkit.config import finished_children, new_dir
-from rankkit.streaming.batches import batch_writer, compact, newest_by_key, read_batches, superseded
+from rankkit.streaming.batches import batch_writer, compact, newest_by_key, read_batches, superseded, unseen_rows
 
 
 def _write(spark, sink, *batches):
@@ -73,3 +73,16 @@ def test_nothing_written_yet(spark):
     assert compact(spark, sink) is None
     with pytest.raises(FileNotFoundError):
         read_batches(spark, sink)
+
+
+def test_repeats_of_earlier_batches_are_found_in_one_grouping(spark, capsys):
+    schema = "id long, ts long, note string"
+    kept, rejected = new_dir(spark, "kept"), new_dir(spark, "rejected")
+    batch_writer(kept)(spark.createDataFrame([(1, 5, "a"), (None, 6, "a")], schema), 0)
+    batch_writer(rejected)(spark.createDataFrame([(2, None, "a"), (3, 9, "a")], schema), 0)
+    rows = [(1, 5, "b"), (None, 6, "b"), (2, None, "b"), (3, 8, "b"), (4, None, "b"), (4, None, "b"), (None, 7, "b")]
+    found = unseen_rows(spark.createDataFrame(rows, schema), 1, [kept, rejected], ["id", "ts"], "ts")
+    assert found.columns == ["id", "ts", "note"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(3, 8, "b"), (4, None, "b"), (None, 7, "b")], key=str)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
