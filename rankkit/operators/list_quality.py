@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,20 @@ def mean_distances(genres: Sequence[np.ndarray], depths: Sequence[int]) -> list[
     return [float(distance[:n, :n].sum() / (n * (n - 1))) if n > 1 else None for n in counts]
 
 
+def list_distances(batches: Iterator[pa.RecordBatch], depths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """``mean_distances`` of each list, a row with the genre numbers of its entries.
+
+    Genres stay in one array for all lists; only one list at a time is cut into entries."""
+    for batch in batches:
+        lists, entries = batch.column(0), batch.column(0).values
+        starts, cuts, flat = lists.offsets.to_numpy(), entries.offsets.to_numpy(), entries.values.to_numpy()
+        found = [
+            mean_distances([flat[cuts[i]:cuts[i + 1]] for i in range(first, end)], depths)
+            for first, end in zip(starts[:-1], starts[1:])
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64()))], names=["distances"])
+
+
 def list_quality(entries: DataFrame, catalogue: DataFrame, ratings: DataFrame, depths: Sequence[int] = (50, 100, 200)) -> DataFrame:
     """Catalogue use of lists (user_id, pos, movie_id) cut at each depth ``k``.
 
@@ -67,12 +81,9 @@ def list_quality(entries: DataFrame, catalogue: DataFrame, ratings: DataFrame, d
         F.try_divide(F.sum(F.col("lists") * F.col("surprise")), F.sum(F.col("lists") * F.col("rated"))).alias("novelty"),
     )
 
-    @F.pandas_udf("array<double>")
-    def distances(lists: pd.Series) -> pd.Series:
-        return pd.Series([mean_distances(x, depths) for x in lists])
-
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "genres"))), lambda e: e["genres"])
-    by_list = placed.groupBy("user_id").agg(in_order.alias("genres")).select(distances("genres").alias("distances"))
+    by_list = placed.groupBy("user_id").agg(in_order.alias("genres")).select("genres")
+    by_list = by_list.mapInArrow(lambda batches: list_distances(batches, depths), "distances array<double>")
     spread = by_list.select(F.posexplode("distances").alias("i", "distance")).groupBy("i").agg(
         F.count("*").alias("n_lists"), F.avg("distance").alias("diversity")
     )

@@ -1,11 +1,14 @@
 """Split audit and list reports on small tables with odd rows."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rankkit.operators.audit import HEADER, split_audit
 from rankkit.operators.comparison import lists_vs_popularity
-from rankkit.operators.list_quality import list_quality, mean_distances
+from rankkit.operators.list_quality import list_distances, list_quality, mean_distances
 from rankkit.schemas import DUMP_LINES, RATINGS
 
 
@@ -44,6 +47,17 @@ def test_genre_distances():
     assert mean_distances([], [5]) == [None]
 
 
+def test_distances_of_many_lists_need_little_memory():
+    lists = [[[j % 5, 7] for j in range(200)]] * 1000
+    batch = pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.list_(pa.int64())))], names=["genres"])
+    tracemalloc.start()
+    found = next(list_distances(iter([batch]), [2, 200]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column(0).to_pylist() == [pytest.approx([2 / 3, 160 / 199 * 2 / 3])] * 1000
+    assert peak < 8 << 20  # an object for each entry would take more than 20 MB
+
+
 def test_quality_of_even_and_empty_lists(spark):
     movies = spark.createDataFrame([(m, ["Drama"]) for m in range(4)], "movie_id long, genres array<string>")
     ratings = spark.createDataFrame([(1, 0, 3.0, 1), (2, 0, 3.0, 1), (2, 1, None, 1)], RATINGS)
